@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadledger.functions.measures import duration_us, gated_rows_affected, zero_if_null
 from loadledger.functions.tags import comments_of, is_completion, tag_of, workload_of
@@ -22,9 +23,29 @@ from loadledger.schema import LOG_COLUMNS
 KEY = ["instance_id", "seq"]
 
 
+FIXED_WIDTH = (T.LongType, T.IntegerType, T.BooleanType, T.TimestampNTZType, T.TimestampType, T.DateType)
+
+
+def distinct_events(rows: DataFrame) -> DataFrame:
+    """One row per (instance_id, seq), for rows whose copies are identical.
+
+    Fixed-width columns are carried with ``any_value`` and variable-width ones
+    (names, texts, arrays) join the grouping key, which they cannot split
+    since copies are equal.  Every aggregation buffer is then fixed-width, so
+    Spark plans a hash aggregate with a map-side partial step instead of
+    sorting all rows as ``dropDuplicates`` does for string columns.
+    """
+    fixed = [f.name for f in rows.schema.fields if f.name not in KEY and isinstance(f.dataType, FIXED_WIDTH)]
+    keyed = [f.name for f in rows.schema.fields if f.name not in KEY and f.name not in fixed]
+    if not fixed:
+        return rows.distinct()
+    grouped = rows.groupBy(*KEY, *keyed).agg(*[F.any_value(c).alias(c) for c in fixed])
+    return grouped.select(*rows.columns)
+
+
 def _completion_rows(log: DataFrame, columns: list[Column], deduplicated: bool) -> DataFrame:
     rows = log.where(is_completion("event_kind")).select(*columns)
-    return rows if deduplicated else rows.dropDuplicates(KEY)
+    return rows if deduplicated else distinct_events(rows)
 
 
 def completed_statements(log: DataFrame, deduplicated: bool = False) -> DataFrame:
