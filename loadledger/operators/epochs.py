@@ -18,8 +18,9 @@ from loadledger.schema import LOAD
 
 
 def distinct_markers(markers: DataFrame) -> DataFrame:
-    """Lifecycle markers with redelivered copies (same instance_id, seq) once."""
-    return markers.dropDuplicates(["instance_id", "seq"])
+    """Lifecycle markers with redelivered copies (same instance_id, seq) once;
+    copies are identical rows."""
+    return markers.select("instance_id", "seq", "action", "marked_at").distinct()
 
 
 def epoch_bounds(markers: DataFrame) -> DataFrame:
