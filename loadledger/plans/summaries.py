@@ -166,31 +166,25 @@ def summary_grand_totals(spark: SparkSession, tables_dir: str, cap: int = DEFAUL
     """Grand totals of the whole-log summary, reconciled against the totals of
     all completions; the job fails if the cap lost or invented any load.
 
-    Both sides are summed in one aggregate over the union of the summary rows
-    and the completions, tagged by side, so the check needs no join.
+    The completion totals are summed from the checkpointed per-name totals
+    (which partition the completions), so the log is scanned once.  Both
+    sides are summed in one aggregate over the union of the summary rows and
+    the per-name totals, tagged by side, so the check needs no join.
     """
-    f = facts(spark, tables_dir)
-    summary = S.capped_summary(f, cap)
-    side_summary = summary.select(F.lit(1).alias("_side"), *COUNTERS)
-    side_log = f.select(
-        F.lit(2).alias("_side"),
-        F.lit(1).cast("bigint").alias("count_queries"),
-        F.col("rows_examined").alias("sum_rows_examined"),
-        F.col("rows_sent").alias("sum_rows_sent"),
-        F.col("rows_affected").alias("sum_rows_affected"),
-        F.col("duration_us").alias("sum_duration_us"),
+    totals = materialize(S.workload_totals(facts(spark, tables_dir)))
+    summary = S.summary_from_totals(totals, cap)
+    both = summary.select(F.lit(1).alias("_side"), *COUNTERS).unionByName(
+        totals.select(F.lit(2).alias("_side"), *COUNTERS)
     )
-    both = side_summary.unionByName(side_log)
     zero = F.lit(0).cast("bigint")
     aggs = [F.count_if(F.col("_side") == 1).alias("summary_rows")]
     for c in COUNTERS:
         aggs.append(F.coalesce(F.sum(F.when(F.col("_side") == 1, F.col(c))), zero).alias(c))
         aggs.append(F.coalesce(F.sum(F.when(F.col("_side") == 2, F.col(c))), zero).alias(f"_log_{c}"))
-    totals = both.agg(*aggs)
     mismatch = F.lit(False)
     for c in COUNTERS:
         mismatch = mismatch | (F.col(c) != F.col(f"_log_{c}"))
-    checked = totals.select(
+    return both.agg(*aggs).select(
         F.col("summary_rows").cast("bigint").alias("summary_rows"),
         *[
             F.when(mismatch, F.raise_error(F.lit("summary totals differ from completion totals")))
@@ -200,7 +194,6 @@ def summary_grand_totals(spark: SparkSession, tables_dir: str, cap: int = DEFAUL
             for c in COUNTERS
         ],
     )
-    return checked
 
 
 def lookup_workload(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
