@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loadledger.operators.joins import broadcast_if_small
 from loadledger.schema import LOAD
+from loadledger.session import materialize
 
 
 def distinct_markers(markers: DataFrame) -> DataFrame:
@@ -56,17 +57,30 @@ def in_epoch(seq: str = "seq") -> F.Column:
     return (s >= F.col("load_seq")) & (F.col("end_seq").isNull() | (s < F.col("end_seq")))
 
 
-def assign_epochs(events: DataFrame, bounds: DataFrame, keep_bounds: bool = False) -> DataFrame:
+def counted_epochs(markers: DataFrame) -> tuple[DataFrame, int]:
+    """The epoch table, written to the checkpoint folder, and its row count:
+    a proven bound that lets every later join broadcast it without counting
+    again."""
+    bounds = materialize(epoch_bounds(markers))
+    return bounds, bounds.count()
+
+
+def assign_epochs(
+    events: DataFrame, bounds: DataFrame, keep_bounds: bool = False, bounds_rows: int | None = None
+) -> DataFrame:
     """Add ``epoch`` to every event (any frame with instance_id and seq) that
-    lies in an epoch of its server; events outside every epoch are dropped."""
-    side = broadcast_if_small(bounds.select("instance_id", "epoch", "load_seq", "end_seq"))
+    lies in an epoch of its server; events outside every epoch are dropped.
+    ``bounds_rows`` is the epoch table's row count when the caller knows it."""
+    side = broadcast_if_small(
+        bounds.select("instance_id", "epoch", "load_seq", "end_seq"), known_max_rows=bounds_rows
+    )
     joined = events.join(side, on="instance_id", how="inner").where(in_epoch())
     if keep_bounds:
         return joined
     return joined.drop("load_seq", "end_seq")
 
 
-def outside_epochs(events: DataFrame, bounds: DataFrame) -> DataFrame:
+def outside_epochs(events: DataFrame, bounds: DataFrame, bounds_rows: int | None = None) -> DataFrame:
     """Events that lie in no epoch of their server (servers without markers
     included).  Epochs of a server never overlap, so the left join keeps one
     row per event and needs no shuffle of the events when the bounds are
@@ -74,7 +88,8 @@ def outside_epochs(events: DataFrame, bounds: DataFrame) -> DataFrame:
     side = broadcast_if_small(
         bounds.select(
             F.col("instance_id").alias("_b_instance"), "epoch", "load_seq", "end_seq"
-        )
+        ),
+        known_max_rows=bounds_rows,
     )
     cond = (F.col("instance_id") == F.col("_b_instance")) & in_epoch()
     joined = events.join(side, on=cond, how="left")

@@ -131,7 +131,10 @@ def summaries_as_of(
             F.expr("(_last_cut - _first_cut) div (4 * _n_cuts) + 1"),
         ),
     )
-    per_scope = broadcast_if_small(per_scope)
+    # Both small sides are bounded by the number of cuts: one row per scope,
+    # and at most about six bins per cut given the bin width above.
+    n_cuts = intervals.count()
+    per_scope = broadcast_if_small(per_scope, known_max_rows=n_cuts)
     visible = charged.join(per_scope, on=sc, how="inner").where(F.col("seq") < F.col("_last_cut"))
     early = visible.where(F.col("seq") < F.col("_first_cut")).withColumn("k", F.lit(1).cast("bigint"))
     bins = (
@@ -152,7 +155,7 @@ def summaries_as_of(
     later = (
         visible.where(F.col("seq") >= F.col("_first_cut"))
         .withColumn("_bin", F.expr("seq div _width"))
-        .join(broadcast_if_small(bins), on=[*sc, "_bin"], how="inner")
+        .join(broadcast_if_small(bins, known_max_rows=6 * n_cuts + 2), on=[*sc, "_bin"], how="inner")
         .where((F.col("seq") >= F.col("lo")) & (F.col("seq") < F.col("_hi")))
         .drop("lo", "_hi")
     )

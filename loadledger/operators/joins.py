@@ -22,8 +22,8 @@ def broadcast_if_small(
     on.  Larger sides are left to a shuffle join, with adaptive execution
     splitting skewed keys.
     """
-    if known_max_rows is not None and known_max_rows <= max_rows:
-        return F.broadcast(df)
+    if known_max_rows is not None:
+        return F.broadcast(df) if known_max_rows <= max_rows else df
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -18,15 +18,16 @@ def assign_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct log event (any kind) that ran under a load, with the
     number of that load on its server."""
     events = read_statement_log(spark, tables_dir).select("instance_id", "seq").distinct()
-    return assign(events, bounds(spark, tables_dir)).select("instance_id", "seq", "epoch")
+    b, n = bounds(spark, tables_dir)
+    return assign(events, b, bounds_rows=n).select("instance_id", "seq", "epoch")
 
 
 def epoch_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each load with where it began and ended and how many completions it
     holds (0 for a load without any)."""
-    b = bounds(spark, tables_dir)
+    b, n = bounds(spark, tables_dir)
     comp = completed_statements(read_statement_log(spark, tables_dir)).select("instance_id", "seq")
-    counts = assign(comp, b).groupBy("instance_id", "epoch").agg(
+    counts = assign(comp, b, bounds_rows=n).groupBy("instance_id", "epoch").agg(
         F.count(F.lit(1)).alias("completions")
     )
     return b.join(counts, on=["instance_id", "epoch"], how="left").select(
@@ -43,8 +44,9 @@ def statements_outside_epochs(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per server, the completions no summary counts because the component
     was not loaded when they ran."""
     comp = completed_statements(read_statement_log(spark, tables_dir)).select("instance_id", "seq")
+    b, n = bounds(spark, tables_dir)
     return (
-        outside_epochs(comp, bounds(spark, tables_dir))
+        outside_epochs(comp, b, bounds_rows=n)
         .groupBy("instance_id")
         .agg(
             F.count(F.lit(1)).alias("outside_completions"),
@@ -57,7 +59,7 @@ def statements_outside_epochs(spark: SparkSession, tables_dir: str) -> DataFrame
 def overflow_pressure(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Per epoch, how full the name cap is and how much traffic already lands
     in overflow; epochs without completions give zeros."""
-    f, b = fleet_facts(spark, tables_dir)
+    f, b, _ = fleet_facts(spark, tables_dir)
     totals = materialize(S.workload_totals(f, FLEET_SCOPE))
     admitted = S.admit_workloads(totals, cap, FLEET_SCOPE).select(*FLEET_SCOPE, "workload", "admit_rank")
     labeled = totals.join(admitted, on=[*FLEET_SCOPE, "workload"], how="left")

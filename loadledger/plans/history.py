@@ -34,7 +34,7 @@ def instance_running_totals(spark: SparkSession, tables_dir: str, cap: int = DEF
 def fleet_running_totals(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Per server and load: counters just after each completion, restarting
     at every load."""
-    f, _ = fleet_facts(spark, tables_dir)
+    f, _, _ = fleet_facts(spark, tables_dir)
     charged = H.charge_completions(f.select(*FACT_COLUMNS, "epoch"), cap, FLEET_SCOPE)
     return H.running_totals(charged, FLEET_SCOPE, order=("seq",)).select(
         "instance_id", "epoch", "seq", "workload", *COUNTERS
@@ -58,11 +58,12 @@ def dashboard_read_results(spark: SparkSession, tables_dir: str, cap: int = DEFA
     """What each recorded dashboard read returned: the summary of the load
     its cut falls in, over that server's completions from the load up to the
     cut.  Reads whose cut lies in no load return nothing."""
-    f, b = fleet_facts(spark, tables_dir)
+    f, b, n = fleet_facts(spark, tables_dir)
     charged = H.charge_completions(f.select(*FACT_COLUMNS, "epoch"), cap, FLEET_SCOPE)
     reads = assign_epochs(
         read_reads(spark, tables_dir).select("read_id", "instance_id", F.col("cut_seq").alias("seq")),
         b,
+        bounds_rows=n,
     ).withColumnRenamed("seq", "cut_seq")
     snapshots = H.summaries_as_of(charged, reads.select(*FLEET_SCOPE, "cut_seq"), FLEET_SCOPE)
     return reads.join(snapshots, on=[*FLEET_SCOPE, "cut_seq"], how="inner").select(

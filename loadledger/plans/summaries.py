@@ -122,7 +122,7 @@ def top_workloads_by_duration(
 def fleet_summary(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Every server's summary for each load of the component, counters and
     cap restarting at each load; epochs without completions get zero rows."""
-    f, b = fleet_facts(spark, tables_dir)
+    f, b, _ = fleet_facts(spark, tables_dir)
     return S.capped_summary(f, cap, FLEET_SCOPE, b.select(*FLEET_SCOPE))
 
 
@@ -135,7 +135,7 @@ def fleet_first_seen_order(
     spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP
 ) -> DataFrame:
     """Per-epoch summaries with each row's slot in its own table's order."""
-    f, b = fleet_facts(spark, tables_dir)
+    f, b, _ = fleet_facts(spark, tables_dir)
     out = S.capped_summary(f, cap, FLEET_SCOPE, b.select(*FLEET_SCOPE), with_slot=True)
     return out.select(*FLEET_SCOPE, "slot", *SUMMARY_COLUMNS)
 
