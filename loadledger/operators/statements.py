@@ -118,11 +118,15 @@ def measure_columns() -> list[Column]:
     ]
 
 
-def measured_statements(log: DataFrame, deduplicated: bool = False) -> DataFrame:
+def measured_statements(
+    log: DataFrame, deduplicated: bool = False, keep: tuple[str, ...] | list[str] = ()
+) -> DataFrame:
     """The per-statement fact table every summary is built from: instance_id,
-    seq, end_ts, workload and the four measures of each completion."""
+    seq, end_ts, workload and the four measures of each completion, plus the
+    columns named in ``keep`` (such as an ``epoch`` or ``day`` scope)."""
+    extra = [F.col(c) for c in keep if c not in ("instance_id", "seq", "end_ts")]
     return _completion_rows(
         log,
-        [F.col("instance_id"), F.col("seq"), F.col("end_ts")] + measure_columns(),
+        [F.col("instance_id"), F.col("seq"), F.col("end_ts")] + extra + measure_columns(),
         deduplicated,
     )
