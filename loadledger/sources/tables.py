@@ -20,7 +20,7 @@ from loadledger.schema import (
 # Microsecond precision for timestamps written as text (JSON, CSV).
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # How NULL is spelled in CSV files, so that it differs from empty text (the
-# convention of MySQL's and Hive's text exports).  CSV cannot mark a field as
+# convention of many databases' text exports).  CSV cannot mark a field as
 # NULL other than by a token, so a text consisting of exactly this token reads
 # back as NULL; JSON and Parquet have no such limit.
 CSV_NULL = "\\N"

@@ -1,5 +1,6 @@
-"""The accounting component's own integration cases and README session,
-restated as statement logs.  All statements are made up for the tests."""
+"""Golden cases as statement logs: mixed selects with their running totals, a
+fill beyond the name cap, and untagged traffic.  All statements are made up
+for the tests."""
 
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ UNTAGGED = "SELECT * FROM test_table WHERE id = 1"
 
 def prefix() -> list[tuple]:
     """Install, 14 tagged inserts and one tagged update."""
-    rows = [event(0, "INSTALL COMPONENT 'file://component_workload_instrumentation'")]
+    rows = [event(0, "INSTALL COMPONENT 'file://accounting'")]
     for i in range(14):
         rows.append(event(1 + i, f"INSERT INTO test_table (content) VALUES ('cc') /* WORKLOAD_NAME=batch_job_1 */", affected=1))
     rows.append(event(15, "UPDATE test_table SET content = 'dd' WHERE id BETWEEN 6 AND 9 /* WORKLOAD_NAME=batch_job_1 */", examined=4, affected=4))

@@ -1,4 +1,4 @@
-"""Random small logs against a sequential model of the accounting component:
+"""Random small logs against a sequential model of per-workload accounting:
 one completion at a time, in seq order, a slot map with a cap.
 
 Rows are generated for the test; texts are made up.
