@@ -77,6 +77,16 @@ def test_ingest_is_idempotent_and_complete(spark, data_root):
     assert keys.count() == keys.distinct().count() == log.select("instance_id", "seq").distinct().count()
 
 
+def test_empty_delivery_leaves_an_empty_table(spark):
+    table = tempfile.mkdtemp(prefix="loadledger-test-") + "/t"
+    curated.merge_delivery(make_log(spark, []), table)
+    assert curated.read_merged(spark, table).count() == 0
+    out = tempfile.mkdtemp(prefix="loadledger-test-")
+    curated.ingest_events(make_log(spark, [event(0, "SELECT 1")]), f"{out}/c", f"{out}/q")
+    assert curated.read_quarantine(spark, f"{out}/q").count() == 0
+    assert curated.read_curated(spark, f"{out}/c").count() == 1
+
+
 def test_merge_twice_inserts_nothing(spark):
     rows = [event(i, tagged("a")) for i in range(5)]
     table = tempfile.mkdtemp(prefix="loadledger-test-") + "/t"
