@@ -12,7 +12,6 @@ from loadledger.schema import (
     COUNTERS,
     DEFAULT_CAP,
     DISPLAY_WIDTH,
-    OVERFLOW,
     RESERVED,
     SUMMARY_COLUMNS,
 )

@@ -4,8 +4,6 @@ for the tests."""
 
 from __future__ import annotations
 
-import pytest
-
 from loadledger.operators.history import charge_completions, running_totals
 from loadledger.operators.statements import measured_statements
 from loadledger.operators.summary import capped_summary
