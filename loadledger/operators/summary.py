@@ -14,10 +14,11 @@ Plan shape, per scope:
    Hot names (the reserved rows, a dominant workload) are absorbed by the
    map-side partial aggregate, so no task sees more than one row per name and
    map partition.
-2. ``admit_workloads``: a two-level top-N.  Names are first ranked within
-   (scope, hash bucket of the name) and only the first ``cap`` of each bucket
-   survive; the final rank within the scope then sees at most
-   ``buckets * cap`` rows, however many names a scope holds.
+2. ``admit_workloads``: for the whole log, a top-N that keeps at most
+   ``cap`` names per map partition.  Per scope, a two-level top-N: names are
+   first ranked within (scope, hash bucket of the name) and only the first
+   ``cap`` of each bucket survive; the final rank within the scope then sees
+   at most ``buckets * cap`` rows, however many names a scope holds.
 3. ``fold_overflow``: totals left-joined to the admitted names (broadcast when
    the admitted set is bounded by the cap), relabelled, and re-aggregated
    together with zero seed rows for the reserved names.
@@ -76,8 +77,20 @@ def admit_workloads(
     ``cap`` may be a column of ``totals`` to give each scope its own limit.
     """
     scope = _scope(scope)
-    limit = cap if isinstance(cap, Column) else F.lit(cap)
     order = [F.col("first_seq"), F.col("workload")]
+    if not scope and not isinstance(cap, Column):
+        # Whole log, fixed cap: a top-N keeps at most ``cap`` rows per map
+        # partition and merges those, so no name is shuffled for a sort.
+        first = (
+            totals.where(~F.col("workload").isin(*RESERVED))
+            .select("workload", "first_seq")
+            .orderBy(*order)
+            .limit(int(cap))
+        )
+        return first.withColumn(
+            "admit_rank", F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        )
+    limit = cap if isinstance(cap, Column) else F.lit(cap)
     candidates = totals.where(~F.col("workload").isin(*RESERVED)).select(
         *scope, "workload", "first_seq", limit.alias("_limit")
     )
