@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadledger.operators.joins import broadcast_if_small, with_scope_key
 from loadledger.operators.summary import admit_workloads, workload_totals
 from loadledger.schema import COUNTERS, DEFAULT_CAP, MEASURES, OVERFLOW, RESERVED, UNSPECIFIED
-from loadledger.session import materialize
+from loadledger.session import materialize, materialize_table
 
 # Width, in seq values, of the ranges a running total is split into.  A hot
 # summary row (overflow, unspecified, a dominant workload) is then summed by
@@ -30,10 +30,10 @@ def charge_completions(
     facts: DataFrame, cap: int = DEFAULT_CAP, scope: Sequence[str] | None = None
 ) -> DataFrame:
     """Label every completion with the summary row it is charged to, in place
-    of its workload.  ``facts`` is materialized first because it is read twice:
+    of its workload.  ``facts`` is written out first because it is read twice:
     for the per-name totals that decide admission and for the labelling."""
     scope = list(scope or [])
-    facts = materialize(facts)
+    facts = materialize_table(facts, "charged-facts")
     totals = workload_totals(facts, scope)
     admitted = admit_workloads(totals, cap, scope).select(*scope, "workload", "admit_rank")
     side = broadcast_if_small(admitted, known_max_rows=None if scope else cap)

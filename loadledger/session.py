@@ -82,6 +82,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a log-sized intermediate result as Parquet to a new folder under
+    the shared checkpoint root and read it back.  Compared with
+    :func:`materialize`, the copy is columnar and compressed, and later reads
+    prune columns and push filters into it; like it, the lineage is cut, so a
+    lost executor re-reads the table instead of re-parsing the log."""
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
