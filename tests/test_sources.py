@@ -96,6 +96,20 @@ def test_merge_twice_inserts_nothing(spark):
     assert sorted(r.seq for r in curated.read_merged(spark, table).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_merge_checks_each_server_in_its_own_range(spark):
+    # Two servers whose seq ranges are far apart, and a key (db-1, 1000)
+    # that only the other server held before: it is new and must be added.
+    a = [event(i, tagged("a"), instance_id="db-1") for i in (1, 2, 3)]
+    b = [event(i, tagged("b"), instance_id="db-2") for i in (1000, 1001)]
+    table = tempfile.mkdtemp(prefix="loadledger-test-") + "/t"
+    curated.merge_delivery(make_log(spark, a[:2] + b), table)
+    late = [event(1000, tagged("c"), instance_id="db-1"), event(1002, tagged("b"), instance_id="db-2")]
+    curated.merge_delivery(make_log(spark, a + b + late), table)
+    keys = sorted((r.instance_id, r.seq) for r in curated.read_merged(spark, table).collect())
+    assert keys == [("db-1", 1), ("db-1", 2), ("db-1", 3), ("db-1", 1000),
+                    ("db-2", 1000), ("db-2", 1001), ("db-2", 1002)]
+
+
 def test_incremental_replay_and_equality(spark, data_root):
     d = str(data_root / "odd")
     f = measured_statements(read_statement_log(spark, d))
