@@ -131,10 +131,15 @@ def summaries_as_of(
             F.expr("(_last_cut - _first_cut) div (4 * _n_cuts) + 1"),
         ),
     )
-    # Both small sides are bounded by the number of cuts: one row per scope,
-    # and at most about six bins per cut given the bin width above.
-    n_cuts = intervals.count()
-    per_scope = broadcast_if_small(per_scope, known_max_rows=n_cuts)
+    # Both small sides have counted bounds: one row per scope, and at most
+    # about six bins per cut given the bin width above.  The whole log is a
+    # single scope, so its per-scope row is always broadcast and the join on
+    # the constant scope key never becomes a shuffle into one task.
+    sizes = intervals.agg(
+        F.count(F.lit(1)).alias("cuts"), F.count_distinct(*sc).alias("scopes")
+    ).first()
+    n_cuts = sizes.cuts
+    per_scope = broadcast_if_small(per_scope, known_max_rows=sizes.scopes)
     visible = charged.join(per_scope, on=sc, how="inner").where(F.col("seq") < F.col("_last_cut"))
     early = visible.where(F.col("seq") < F.col("_first_cut")).withColumn("k", F.lit(1).cast("bigint"))
     bins = (
