@@ -67,6 +67,10 @@ def absorb(
     totals = workload_totals(facts, sc)
     known = snapshot.select(*keys, F.col("slot").alias("_known_slot"))
     used = snapshot.groupBy(*sc).agg(F.count_if(F.col("slot") >= 2).cast("bigint").alias("_used"))
+    if not user_scope:
+        # One row for the whole log: broadcast, so that the join on the
+        # constant scope key never gathers every name into one task.
+        used = F.broadcast(used)
     t = (
         totals.join(known, on=keys, how="left")
         .join(used, on=sc, how="left")
