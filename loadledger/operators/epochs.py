@@ -2,10 +2,12 @@
 
 Each LOAD marker of a server opens an epoch that lasts until the server's next
 marker of either kind; counters and the name cap restart at every load.  The
-markers are a small dimension table (a few per server), so the per-server
-window over them is cheap; the events are matched to their epoch by a join on
-instance_id with a range condition on seq, broadcast when the epoch table is
-small enough and otherwise shuffled with adaptive skew splitting.
+markers are a small dimension table, so the per-server window over them is
+cheap.  Events are matched to their epoch without a range join: each server's
+seqs are cut into bins of equal width, and an event equi-joins on (server,
+bin) to the few epochs that overlap its bin.  Both lookups are broadcast when
+their counted bound allows, so the events are never shuffled for it, and a
+server with very many loads does not make each of its events scan them all.
 """
 
 from __future__ import annotations
@@ -57,6 +59,81 @@ def in_epoch(seq: str = "seq") -> F.Column:
     return (s >= F.col("load_seq")) & (F.col("end_seq").isNull() | (s < F.col("end_seq")))
 
 
+# Bins per epoch when a server's span of loads is cut into equal bins.
+BINS_PER_EPOCH = 4
+# The open-ended last epoch of a server is a single bin with this number.
+TAIL_BIN = -1
+
+
+def epoch_bins(bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A lookup of epochs by (instance_id, bin) that needs no range join.
+
+    Per server, the seqs from its first to its last load are cut into bins of
+    equal width, about ``BINS_PER_EPOCH`` per epoch; every epoch but the last
+    is listed under each bin it overlaps, and the last epoch under
+    ``TAIL_BIN``.  An event then equi-joins on its bin and is checked only
+    against the epochs of that bin, not against every epoch of its server.
+
+    Returns ``servers`` (instance_id, _first_load, _last_load, _width: one row
+    per server with an epoch) and ``bins`` (instance_id, _bin, epoch,
+    load_seq, end_seq: at most ``7 * epochs`` rows, since the bins between
+    the first and last load number at most ``BINS_PER_EPOCH`` per epoch and
+    each epoch adds at most two partial bins and one tail row).
+    """
+    b = bounds.select("instance_id", "epoch", "load_seq", "end_seq")
+    servers = (
+        b.groupBy("instance_id")
+        .agg(
+            F.min("load_seq").alias("_first_load"),
+            F.max("load_seq").alias("_last_load"),
+            F.count(F.lit(1)).alias("_epochs"),
+        )
+        .select(
+            "instance_id",
+            "_first_load",
+            "_last_load",
+            F.expr(f"(_last_load - _first_load) div ({BINS_PER_EPOCH} * _epochs) + 1").alias("_width"),
+        )
+    )
+    first = F.col("_first_load")
+    width = F.col("_width")
+    # Every epoch before the last ends at the next marker, so end_seq is set.
+    covered = F.sequence(
+        F.floor((F.col("load_seq") - first) / width).cast("bigint"),
+        F.floor((F.col("end_seq") - 1 - first) / width).cast("bigint"),
+    )
+    bins = b.join(servers, on="instance_id").select(
+        "instance_id",
+        F.explode(
+            F.when(F.col("load_seq") == F.col("_last_load"), F.array(F.lit(TAIL_BIN).cast("bigint")))
+            .otherwise(covered)
+        ).alias("_bin"),
+        "epoch",
+        "load_seq",
+        "end_seq",
+    )
+    return servers, bins
+
+
+def _event_bin(seq: str = "seq") -> F.Column:
+    """An event's bin in :func:`epoch_bins`; NULL before the server's first load."""
+    s = F.col(seq)
+    return (
+        F.when(s >= F.col("_last_load"), F.lit(TAIL_BIN).cast("bigint"))
+        .when(s >= F.col("_first_load"), F.floor((s - F.col("_first_load")) / F.col("_width")).cast("bigint"))
+    )
+
+
+def _lookup_sides(bounds: DataFrame, bounds_rows: int | None) -> tuple[DataFrame, DataFrame]:
+    servers, bins = epoch_bins(bounds)
+    if bounds_rows is None:
+        bounds_rows = bounds.count()
+    return (
+        broadcast_if_small(servers, known_max_rows=bounds_rows),
+        broadcast_if_small(bins, known_max_rows=7 * bounds_rows),
+    )
+
+
 def counted_epochs(markers: DataFrame) -> tuple[DataFrame, int]:
     """The epoch table, written to the checkpoint folder, and its row count:
     a proven bound that lets every later join broadcast it without counting
@@ -70,11 +147,19 @@ def assign_epochs(
 ) -> DataFrame:
     """Add ``epoch`` to every event (any frame with instance_id and seq) that
     lies in an epoch of its server; events outside every epoch are dropped.
-    ``bounds_rows`` is the epoch table's row count when the caller knows it."""
-    side = broadcast_if_small(
-        bounds.select("instance_id", "epoch", "load_seq", "end_seq"), known_max_rows=bounds_rows
+    ``bounds_rows`` is the epoch table's row count when the caller knows it.
+
+    Two broadcast equi-joins (server, then server and bin) replace a range
+    join, so the events are not shuffled and each is compared only with the
+    epochs of its bin.
+    """
+    servers, bins = _lookup_sides(bounds, bounds_rows)
+    binned = events.join(servers, on="instance_id", how="inner").withColumn("_bin", _event_bin())
+    joined = (
+        binned.join(bins, on=["instance_id", "_bin"], how="inner")
+        .where(in_epoch())
+        .drop("_bin", "_first_load", "_last_load", "_width")
     )
-    joined = events.join(side, on="instance_id", how="inner").where(in_epoch())
     if keep_bounds:
         return joined
     return joined.drop("load_seq", "end_seq")
@@ -82,15 +167,22 @@ def assign_epochs(
 
 def outside_epochs(events: DataFrame, bounds: DataFrame, bounds_rows: int | None = None) -> DataFrame:
     """Events that lie in no epoch of their server (servers without markers
-    included).  Epochs of a server never overlap, so the left join keeps one
-    row per event and needs no shuffle of the events when the bounds are
-    broadcast."""
-    side = broadcast_if_small(
-        bounds.select(
-            F.col("instance_id").alias("_b_instance"), "epoch", "load_seq", "end_seq"
-        ),
-        known_max_rows=bounds_rows,
+    included).  Epochs of a server never overlap, so the left joins keep one
+    row per event, and with both lookups broadcast the events are not
+    shuffled."""
+    servers, bins = _lookup_sides(bounds, bounds_rows)
+    binned = events.join(servers, on="instance_id", how="left").withColumn("_bin", _event_bin())
+    side = bins.select(
+        F.col("instance_id").alias("_b_instance"),
+        F.col("_bin").alias("_b_bin"),
+        "epoch",
+        "load_seq",
+        "end_seq",
+    )
+    cond = (
+        (F.col("instance_id") == F.col("_b_instance")) & (F.col("_bin") == F.col("_b_bin")) & in_epoch()
+    )
+    joined = binned.join(side, on=cond, how="left")
+    return joined.where(F.col("epoch").isNull()).drop(
+        "_b_instance", "_b_bin", "_bin", "_first_load", "_last_load", "_width", "epoch", "load_seq", "end_seq"
     )
-    cond = (F.col("instance_id") == F.col("_b_instance")) & in_epoch()
-    joined = events.join(side, on=cond, how="left")
-    return joined.where(F.col("epoch").isNull()).drop("_b_instance", "epoch", "load_seq", "end_seq")

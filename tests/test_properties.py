@@ -86,3 +86,53 @@ def test_summary_equals_sequential_model(spark, data):
     rows, cap = data
     got = capped_summary(measured_statements(make_log(spark, rows)), cap).collect()
     assert {r.workload: tuple(r)[1:] for r in got} == sequential_model(rows, cap)
+
+
+@st.composite
+def lifecycles(draw):
+    # Markers are made up: db-1 reloads often and in clusters, db-2 rarely,
+    # db-3 has none; repeated markers and stray unloads are included.
+    markers = []
+    for server, n in (("db-1", draw(st.integers(0, 25))), ("db-2", draw(st.integers(0, 3)))):
+        seqs = draw(st.lists(st.integers(0, 400), min_size=n, max_size=n, unique=True))
+        for s in seqs:
+            markers.append((server, s, draw(st.sampled_from(["LOAD", "LOAD", "UNLOAD"]))))
+    markers += draw(st.lists(st.sampled_from(markers), max_size=3)) if markers else []
+    events = sorted(
+        {(draw(st.sampled_from(["db-1", "db-2", "db-3"])), s) for s in draw(st.lists(st.integers(-5, 420), max_size=40))}
+    )
+    return markers, events
+
+
+def epoch_model(markers, events):
+    """Each event's epoch by a linear scan of its server's markers."""
+    by_server = {}
+    for server, s, action in set(markers):
+        by_server.setdefault(server, []).append((s, action))
+    out = {}
+    for server, s in events:
+        epoch, loads = None, 0
+        for m, action in sorted(by_server.get(server, [])):
+            if m > s:
+                break
+            loads += action == "LOAD"
+            epoch = loads if action == "LOAD" else None
+        out[(server, s)] = epoch
+    return out
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=lifecycles())
+def test_epochs_equal_a_scan_of_the_markers(spark, data):
+    from loadledger.operators.epochs import assign_epochs, epoch_bounds, outside_epochs
+
+    from tests.logs import make_markers
+
+    markers, events = data
+    expected = epoch_model(markers, events)
+    log = make_log(spark, [event(s, "SELECT 1", instance_id=i) for i, s in events])
+    bounds = epoch_bounds(make_markers(spark, markers))
+    got = {(r.instance_id, r.seq): r.epoch for r in assign_epochs(log, bounds).collect()}
+    assert got == {k: v for k, v in expected.items() if v is not None}
+    outside = {(r.instance_id, r.seq) for r in outside_epochs(log, bounds).collect()}
+    assert outside == {k for k, v in expected.items() if v is None}
