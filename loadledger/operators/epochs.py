@@ -65,6 +65,26 @@ BINS_PER_EPOCH = 4
 TAIL_BIN = -1
 
 
+def with_bin_widths(bounds: DataFrame) -> DataFrame:
+    """Add each server's lookup parameters to its epochs: _first_load and
+    _last_load (its first and last load seq) and _width, the bin width that
+    cuts the seqs between them into about ``BINS_PER_EPOCH`` bins per epoch.
+    The window is over the epoch table, one server's epochs at a time."""
+    if "_width" in bounds.columns:
+        return bounds
+    server = Window.partitionBy("instance_id")
+    return (
+        bounds.withColumn("_first_load", F.min("load_seq").over(server))
+        .withColumn("_last_load", F.max("load_seq").over(server))
+        .withColumn(
+            "_width",
+            F.expr(
+                f"(_last_load - _first_load) div ({BINS_PER_EPOCH} * count(1) OVER (PARTITION BY instance_id)) + 1"
+            ),
+        )
+    )
+
+
 def epoch_bins(bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A lookup of epochs by (instance_id, bin) that needs no range join.
 
@@ -78,22 +98,13 @@ def epoch_bins(bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
     per server with an epoch) and ``bins`` (instance_id, _bin, epoch,
     load_seq, end_seq: at most ``7 * epochs`` rows, since the bins between
     the first and last load number at most ``BINS_PER_EPOCH`` per epoch and
-    each epoch adds at most two partial bins and one tail row).
+    each epoch adds at most two partial bins and one tail row).  When
+    ``bounds`` already carries the parameters (see :func:`counted_epochs`),
+    both are narrow transformations of it.
     """
-    b = bounds.select("instance_id", "epoch", "load_seq", "end_seq")
-    servers = (
-        b.groupBy("instance_id")
-        .agg(
-            F.min("load_seq").alias("_first_load"),
-            F.max("load_seq").alias("_last_load"),
-            F.count(F.lit(1)).alias("_epochs"),
-        )
-        .select(
-            "instance_id",
-            "_first_load",
-            "_last_load",
-            F.expr(f"(_last_load - _first_load) div ({BINS_PER_EPOCH} * _epochs) + 1").alias("_width"),
-        )
+    b = with_bin_widths(bounds)
+    servers = b.where(F.col("load_seq") == F.col("_last_load")).select(
+        "instance_id", "_first_load", "_last_load", "_width"
     )
     first = F.col("_first_load")
     width = F.col("_width")
@@ -102,7 +113,7 @@ def epoch_bins(bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.floor((F.col("load_seq") - first) / width).cast("bigint"),
         F.floor((F.col("end_seq") - 1 - first) / width).cast("bigint"),
     )
-    bins = b.join(servers, on="instance_id").select(
+    bins = b.select(
         "instance_id",
         F.explode(
             F.when(F.col("load_seq") == F.col("_last_load"), F.array(F.lit(TAIL_BIN).cast("bigint")))
@@ -135,10 +146,10 @@ def _lookup_sides(bounds: DataFrame, bounds_rows: int | None) -> tuple[DataFrame
 
 
 def counted_epochs(markers: DataFrame) -> tuple[DataFrame, int]:
-    """The epoch table, written to the checkpoint folder, and its row count:
-    a proven bound that lets every later join broadcast it without counting
-    again."""
-    bounds = materialize(epoch_bounds(markers))
+    """The epoch table with its bin lookup parameters, written to the
+    checkpoint folder, and its row count: a proven bound that lets every later
+    join broadcast it without counting again."""
+    bounds = materialize(with_bin_widths(epoch_bounds(markers)))
     return bounds, bounds.count()
 
 
