@@ -67,6 +67,37 @@ def poll_sequence(scrapes: DataFrame) -> DataFrame:
     return polls.withColumn("previous_scraped_at", F.lag("scraped_at").over(prev))
 
 
+def poll_gaps(scrapes: DataFrame, factor: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """Intervals (whole seconds, truncated) between a server's successive
+    polls that are longer than
+    ``factor`` times its usual interval (the median interval, from a quantile
+    sketch with rank error at most intervals / ``accuracy``), with the number of
+    polls presumably missed: the interval divided by the usual one, rounded,
+    minus one, and at least one.  Servers with fewer than two polls have no
+    interval and no gaps.  The median is a window aggregate over the same
+    per-server partitioning as the window that pairs each poll with the
+    previous one, so the polls are read and shuffled once."""
+    seconds = F.timestamp_diff("SECOND", "previous_scraped_at", "scraped_at")
+    server = Window.partitionBy("instance_id")
+    intervals = (
+        poll_sequence(scrapes)
+        .where(F.col("previous_scraped_at").isNotNull())
+        .select("instance_id", "previous_scraped_at", "scraped_at", seconds.alias("interval_s"))
+    )
+    with_usual = intervals.withColumn(
+        "usual_interval_s", F.percentile_approx("interval_s", 0.5, accuracy).over(server)
+    )
+    missed = F.greatest(F.round(F.col("interval_s") / F.col("usual_interval_s")).cast("long") - 1, F.lit(1))
+    return with_usual.where(F.col("interval_s") > F.lit(factor) * F.col("usual_interval_s")).select(
+        "instance_id",
+        "previous_scraped_at",
+        "scraped_at",
+        "interval_s",
+        "usual_interval_s",
+        missed.alias("missed_polls"),
+    )
+
+
 def scrape_resets(scrapes: DataFrame) -> DataFrame:
     """Polls at which a server's component was reloaded: some name present at
     that poll and at the server's previous poll has a smaller count now."""

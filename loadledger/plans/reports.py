@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.tags import is_completion, tag_of
-from loadledger.operators.statements import distinct_events
+from loadledger.operators.statements import distinct_events, measured_statements
 from loadledger.plans.common import facts
 from loadledger.plans.summaries import instance_summary
 from loadledger.schema import DEFAULT_CAP
 from loadledger.sources.tables import read_statement_log
 
+# Quartiles of the latency profile, and the accuracy of their sketch: the
+# rank error of each quartile is at most count / LATENCY_ACCURACY.
+QUARTILES = [0.25, 0.5, 0.75]
+LATENCY_ACCURACY = 10000
+
 # Literal forms replaced by "?" when statements are grouped by shape: quoted
 # strings (with doubled quotes inside), then digit runs, then lists of
 # placeholders, then runs of blanks.
@@ -71,6 +76,43 @@ def workload_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def workload_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workload (uncapped, all servers), the distribution of statement
+    durations: completions, min, max, mean and approximate quartiles, to tell
+    a workload of many cheap statements from one of a few slow ones.
+
+    Only completions with both a start and an end time are profiled (the
+    summary counts the others at 0 us, which would pull the quartiles down).
+    The quartiles come from a mergeable quantile sketch, so each map task
+    combines its rows per workload before the shuffle and a workload holding
+    most of the log costs no more memory than any other; each quartile is an
+    observed duration whose rank is off by at most count / LATENCY_ACCURACY."""
+    timed = measured_statements(read_statement_log(spark, tables_dir), keep=("start_ts",)).where(
+        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    )
+    q = F.percentile_approx("duration_us", QUARTILES, LATENCY_ACCURACY)
+    return (
+        timed.groupBy("workload")
+        .agg(
+            F.count(F.lit(1)).alias("completions"),
+            F.min("duration_us").alias("min_duration_us"),
+            F.max("duration_us").alias("max_duration_us"),
+            F.avg("duration_us").alias("mean_duration_us"),
+            q.alias("_q"),
+        )
+        .select(
+            "workload",
+            "completions",
+            "min_duration_us",
+            F.col("_q")[0].alias("p25_duration_us"),
+            F.col("_q")[1].alias("median_duration_us"),
+            F.col("_q")[2].alias("p75_duration_us"),
+            "max_duration_us",
+            "mean_duration_us",
+        )
+    )
+
+
 def statement_shape(text: Column | str = "query_text") -> Column:
     """A statement text with its literals replaced by ``?``, lists of them
     collapsed to ``?+`` and blank runs to one space."""

@@ -31,3 +31,10 @@ def scrape_load_increase(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_scrape_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet-wide load per name over the polled period."""
     return ops.fleet_load(ops.load_increase(read_scrapes(spark, tables_dir)))
+
+
+def scrape_gaps(spark: SparkSession, tables_dir: str, factor: float = 1.5) -> DataFrame:
+    """Per polled server, the polls that were missed: intervals longer than
+    ``factor`` times the server's usual polling interval, so that the load
+    added over such a gap can be read with care."""
+    return ops.poll_gaps(read_scrapes(spark, tables_dir), factor)
