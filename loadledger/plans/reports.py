@@ -87,7 +87,12 @@ def workload_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     combines its rows per workload before the shuffle and a workload holding
     most of the log costs no more memory than any other; each quartile is an
     observed duration whose rank is off by at most count / LATENCY_ACCURACY."""
-    timed = measured_statements(read_statement_log(spark, tables_dir), keep=("start_ts",)).where(
+    return latency_profile(read_statement_log(spark, tables_dir))
+
+
+def latency_profile(log: DataFrame) -> DataFrame:
+    """The latency profile per workload of a statement log DataFrame."""
+    timed = measured_statements(log, keep=("start_ts",)).where(
         F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
     )
     q = F.percentile_approx("duration_us", QUARTILES, LATENCY_ACCURACY)
@@ -113,6 +118,38 @@ def workload_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def workload_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workload (uncapped, all servers), how many completions failed: those
+    whose status is ERROR in any letter case.  Completions with no status are
+    counted apart as unknown and left out of the share, which is NULL when no
+    completion of the workload has a status.  One map-side-combined aggregate
+    over the fact table."""
+    return error_rate(read_statement_log(spark, tables_dir))
+
+
+def error_rate(log: DataFrame) -> DataFrame:
+    """The error rate per workload of a statement log DataFrame."""
+    facts = measured_statements(log, keep=("status",))
+    failed = F.upper("status") == "ERROR"
+    known = F.col("status").isNotNull()
+    return (
+        facts.groupBy("workload")
+        .agg(
+            F.count(F.lit(1)).alias("completions"),
+            F.count(F.when(failed, 1)).alias("errors"),
+            F.count(F.when(~known, 1)).alias("unknown_status"),
+            F.count(F.when(known, 1)).alias("_known"),
+        )
+        .select(
+            "workload",
+            "completions",
+            "errors",
+            "unknown_status",
+            F.when(F.col("_known") > 0, F.col("errors") / F.col("_known")).cast("double").alias("error_share"),
+        )
+    )
+
+
 def statement_shape(text: Column | str = "query_text") -> Column:
     """A statement text with its literals replaced by ``?``, lists of them
     collapsed to ``?+`` and blank runs to one space."""

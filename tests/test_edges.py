@@ -107,3 +107,23 @@ def test_cap_conserves_grand_totals(spark, data_root):
     s = summaries.workload_summary(spark, d, cap=3).agg(*[F.sum(c) for c in ("count_queries", "sum_duration_us")]).first()
     u = summaries.workload_totals(spark, d).agg(*[F.sum(c) for c in ("count_queries", "sum_duration_us")]).first()
     assert tuple(s) == tuple(u)
+
+
+def test_error_rate_statuses(spark):
+    from loadledger.plans.reports import error_rate
+
+    log = make_log(
+        spark,
+        [
+            event(1, tagged("a"), status="ERROR"),
+            event(1, tagged("a"), status="ERROR"),  # a redelivered copy
+            event(2, tagged("a"), status="error"),
+            event(3, tagged("a"), status="OK"),
+            event(4, tagged("a"), status="EOF"),
+            event(5, tagged("a"), status=None),
+            event(6, tagged("b"), status=None),
+            event(7, tagged("b"), status="ERROR", kind="STATUS_START"),
+        ],
+    )
+    got = as_dict(error_rate(log))
+    assert got == {"a": (5, 2, 1, 0.5), "b": (1, 0, 1, None)}

@@ -19,6 +19,7 @@ from loadledger.plans import reports, scrapes
 from loadledger.plans.reports import LATENCY_ACCURACY, QUARTILES
 from loadledger.schema import SCRAPE_SCHEMA
 from loadledger.sources.tables import read_scrapes, read_statement_log
+from tests.logs import as_dict, event, make_log, tagged
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -104,6 +105,16 @@ def _brute_gaps(polls, factor=1.5):
     return out
 
 
+def test_latency_profile_on_built_rows(spark):
+    from loadledger.plans.reports import latency_profile
+
+    # durations 1..8 us for "a"; "b" has one timed completion and one without an end
+    rows = [event(k, tagged("a"), duration_us=k) for k in range(1, 9)]
+    rows += [event(20, tagged("b"), duration_us=-3), event(21, tagged("b"), duration_us=None)]
+    got = as_dict(latency_profile(make_log(spark, rows)))
+    assert got == {"a": (8, 1, 2, 4, 6, 8, 4.5), "b": (1, -3, -3, -3, -3, -3, -3.0)}
+
+
 def test_gaps_on_built_polls(spark):
     every_minute = [60 * k for k in range(20) if k not in (7, 12, 13, 14)]
     polls = [("poll-a", s, w) for s in every_minute for w in ("__UNSPECIFIED__", "x")]
