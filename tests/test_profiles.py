@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadledger.operators.scrapes import poll_gaps
@@ -129,8 +130,9 @@ def test_gaps_on_built_polls(spark):
     assert not any(r[0] == "poll-b" for r in got)
 
 
-def test_gaps_on_sample(spark, data_root):
-    d = str(data_root / "sf0.1")
+@pytest.mark.parametrize("tables", ["odd", "sf0.1"])
+def test_gaps_on_given_polls(spark, data_root, tables):
+    d = str(data_root / tables)
     raw = read_scrapes(spark, d).select("instance_id", "scraped_at", "workload").collect()
     got = {tuple(r) for r in scrapes.scrape_gaps(spark, d).collect()}
     assert got == _brute_gaps([tuple(r) for r in raw])
