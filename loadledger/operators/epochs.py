@@ -4,10 +4,12 @@ Each LOAD marker of a server opens an epoch that lasts until the server's next
 marker of either kind; counters and the name cap restart at every load.  The
 markers are a small dimension table, so the per-server window over them is
 cheap.  Events are matched to their epoch without a range join: each server's
-seqs are cut into bins of equal width, and an event equi-joins on (server,
-bin) to the few epochs that overlap its bin.  Both lookups are broadcast when
-their counted bound allows, so the events are never shuffled for it, and a
-server with very many loads does not make each of its events scan them all.
+seqs are cut into bins of equal width, an event equi-joins on (server, bin)
+to the one row listing the epochs that overlap its bin, and a binary search of
+that row finds its epoch.  Both lookups are broadcast when their counted bound
+allows, so the events are never shuffled for it, and a server with very many
+loads, even loads crowded into one bin, costs each event a logarithmic number
+of comparisons.
 """
 
 from __future__ import annotations
@@ -91,16 +93,18 @@ def epoch_bins(bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
     Per server, the seqs from its first to its last load are cut into bins of
     equal width, about ``BINS_PER_EPOCH`` per epoch; every epoch but the last
     is listed under each bin it overlaps, and the last epoch under
-    ``TAIL_BIN``.  An event then equi-joins on its bin and is checked only
-    against the epochs of that bin, not against every epoch of its server.
+    ``TAIL_BIN``.  Each bin is one row whose ``_epochs`` array holds its
+    epochs as (load_seq, end_seq, epoch) in load order, with ``_steps``, the
+    number of halvings a binary search of that array takes.  An event then
+    equi-joins on its bin and finds its epoch in a logarithmic number of
+    steps, however many loads crowd into that bin.
 
     Returns ``servers`` (instance_id, _first_load, _last_load, _width: one row
-    per server with an epoch) and ``bins`` (instance_id, _bin, epoch,
-    load_seq, end_seq: at most ``7 * epochs`` rows, since the bins between
-    the first and last load number at most ``BINS_PER_EPOCH`` per epoch and
-    each epoch adds at most two partial bins and one tail row).  When
-    ``bounds`` already carries the parameters (see :func:`counted_epochs`),
-    both are narrow transformations of it.
+    per server with an epoch) and ``bins`` (instance_id, _bin, _epochs,
+    _steps: at most ``7 * epochs`` rows and array entries in all, since the
+    bins between the first and last load number at most ``BINS_PER_EPOCH``
+    per epoch and each epoch adds at most two partial bins and one tail
+    entry).  The grouping runs over the small epoch table only.
     """
     b = with_bin_widths(bounds)
     servers = b.where(F.col("load_seq") == F.col("_last_load")).select(
@@ -113,15 +117,20 @@ def epoch_bins(bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.floor((F.col("load_seq") - first) / width).cast("bigint"),
         F.floor((F.col("end_seq") - 1 - first) / width).cast("bigint"),
     )
-    bins = b.select(
+    listed = b.select(
         "instance_id",
         F.explode(
             F.when(F.col("load_seq") == F.col("_last_load"), F.array(F.lit(TAIL_BIN).cast("bigint")))
             .otherwise(covered)
         ).alias("_bin"),
-        "epoch",
-        "load_seq",
-        "end_seq",
+        F.struct("load_seq", "end_seq", "epoch").alias("_epoch"),
+    )
+    bins = (
+        listed.groupBy("instance_id", "_bin")
+        # Structs sort by their first field, load_seq, unique within a server.
+        .agg(F.array_sort(F.collect_list("_epoch")).alias("_epochs"))
+        # The bit length of the entry count bounds the halvings of the search.
+        .withColumn("_steps", F.length(F.bin(F.size("_epochs"))))
     )
     return servers, bins
 
@@ -135,6 +144,43 @@ def _event_bin(seq: str = "seq") -> F.Column:
     )
 
 
+def _last_load_at_or_before(seq: str = "seq") -> F.Column:
+    """Position (1-based) in the joined bin's ``_epochs`` of the last epoch
+    loaded at or before the event's seq, 0 if none: a binary search of
+    ``_steps`` halvings, each keeping lo <= answer <= hi."""
+    s = F.col(seq)
+    n = F.size("_epochs")
+
+    def halve(acc: F.Column, _step: F.Column) -> F.Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi + 1) / 2).cast("int")
+        at_or_before = F.element_at("_epochs", mid)["load_seq"] <= s
+        return F.when(lo >= hi, acc).otherwise(
+            F.struct(
+                F.when(at_or_before, mid).otherwise(lo).alias("lo"),
+                F.when(at_or_before, hi).otherwise(mid - 1).alias("hi"),
+            )
+        )
+
+    search = F.aggregate(
+        F.sequence(F.lit(1), F.col("_steps")),
+        F.struct(F.lit(0).alias("lo"), n.alias("hi")),
+        halve,
+    )["lo"]
+    # Most bins hold a single epoch; they need no search.
+    single = F.when(F.element_at("_epochs", 1)["load_seq"] <= s, F.lit(1)).otherwise(F.lit(0))
+    return F.when(n == 1, single).otherwise(search)
+
+
+def _found_epoch(seq: str = "seq") -> F.Column:
+    """The (load_seq, end_seq, epoch) of the joined bin that holds the event,
+    NULL when the event falls between epochs or before the first."""
+    pos = _last_load_at_or_before(seq)
+    found = F.when(pos >= 1, F.element_at("_epochs", F.greatest(pos, F.lit(1))))
+    s = F.col(seq)
+    return F.when(found["end_seq"].isNull() | (s < found["end_seq"]), found)
+
+
 def _lookup_sides(bounds: DataFrame, bounds_rows: int | None) -> tuple[DataFrame, DataFrame]:
     servers, bins = epoch_bins(bounds)
     if bounds_rows is None:
@@ -161,39 +207,28 @@ def assign_epochs(
     ``bounds_rows`` is the epoch table's row count when the caller knows it.
 
     Two broadcast equi-joins (server, then server and bin) replace a range
-    join, so the events are not shuffled and each is compared only with the
-    epochs of its bin.
+    join, so the events are not shuffled, each event meets one bin row, and a
+    binary search of that bin finds its epoch.
     """
     servers, bins = _lookup_sides(bounds, bounds_rows)
     binned = events.join(servers, on="instance_id", how="inner").withColumn("_bin", _event_bin())
-    joined = (
+    found = (
         binned.join(bins, on=["instance_id", "_bin"], how="inner")
-        .where(in_epoch())
-        .drop("_bin", "_first_load", "_last_load", "_width")
+        .withColumn("_found", _found_epoch())
+        .where(F.col("_found").isNotNull())
     )
+    kept = [F.col(c) for c in events.columns] + [F.col("_found")["epoch"].alias("epoch")]
     if keep_bounds:
-        return joined
-    return joined.drop("load_seq", "end_seq")
+        kept += [F.col("_found")["load_seq"].alias("load_seq"), F.col("_found")["end_seq"].alias("end_seq")]
+    return found.select(*kept)
 
 
 def outside_epochs(events: DataFrame, bounds: DataFrame, bounds_rows: int | None = None) -> DataFrame:
     """Events that lie in no epoch of their server (servers without markers
-    included).  Epochs of a server never overlap, so the left joins keep one
-    row per event, and with both lookups broadcast the events are not
+    included).  Each event meets at most one bin row, so the left joins keep
+    one row per event, and with both lookups broadcast the events are not
     shuffled."""
     servers, bins = _lookup_sides(bounds, bounds_rows)
     binned = events.join(servers, on="instance_id", how="left").withColumn("_bin", _event_bin())
-    side = bins.select(
-        F.col("instance_id").alias("_b_instance"),
-        F.col("_bin").alias("_b_bin"),
-        "epoch",
-        "load_seq",
-        "end_seq",
-    )
-    cond = (
-        (F.col("instance_id") == F.col("_b_instance")) & (F.col("_bin") == F.col("_b_bin")) & in_epoch()
-    )
-    joined = binned.join(side, on=cond, how="left")
-    return joined.where(F.col("epoch").isNull()).drop(
-        "_b_instance", "_b_bin", "_bin", "_first_load", "_last_load", "_width", "epoch", "load_seq", "end_seq"
-    )
+    joined = binned.join(bins, on=["instance_id", "_bin"], how="left")
+    return joined.where(F.col("_epochs").isNull() | _found_epoch().isNull()).select(*events.columns)

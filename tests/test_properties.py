@@ -136,3 +136,23 @@ def test_epochs_equal_a_scan_of_the_markers(spark, data):
     assert got == {k: v for k, v in expected.items() if v is not None}
     outside = {(r.instance_id, r.seq) for r in outside_epochs(log, bounds).collect()}
     assert outside == {k for k, v in expected.items() if v is None}
+
+
+def test_epochs_of_loads_crowded_into_one_bin(spark):
+    """Made-up markers: 45 loads and unloads packed at the start of a server's
+    seqs and one load far away, so the equal-width bins put the packed ones
+    in a single bin that the lookup must search."""
+    from loadledger.operators.epochs import assign_epochs, epoch_bounds, outside_epochs
+
+    from tests.logs import make_markers
+
+    markers = [("db-1", s, "UNLOAD" if s % 7 == 3 else "LOAD") for s in range(0, 90, 2)]
+    markers += [("db-1", 1_000_000, "LOAD"), ("db-2", 5, "LOAD")]
+    events = [("db-1", s) for s in range(-1, 95)] + [("db-1", 1_000_000), ("db-1", 2_000_000), ("db-2", 4), ("db-2", 6)]
+    expected = epoch_model(markers, events)
+    log = make_log(spark, [event(s, "SELECT 1", instance_id=i) for i, s in events])
+    bounds = epoch_bounds(make_markers(spark, markers))
+    got = {(r.instance_id, r.seq): r.epoch for r in assign_epochs(log, bounds).collect()}
+    assert got == {k: v for k, v in expected.items() if v is not None}
+    outside = {(r.instance_id, r.seq) for r in outside_epochs(log, bounds).collect()}
+    assert outside == {k for k, v in expected.items() if v is None}
