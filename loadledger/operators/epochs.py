@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.functions.search import entry_at_or_before, search_steps, sorted_entries
 from loadledger.operators.joins import broadcast_if_small
 from loadledger.schema import LOAD
 from loadledger.session import materialize
@@ -55,12 +56,6 @@ def epoch_bounds(markers: DataFrame) -> DataFrame:
     )
 
 
-def in_epoch(seq: str = "seq") -> F.Column:
-    """Join condition: an event's seq lies in [load_seq, end_seq)."""
-    s = F.col(seq)
-    return (s >= F.col("load_seq")) & (F.col("end_seq").isNull() | (s < F.col("end_seq")))
-
-
 # Bins per epoch when a server's span of loads is cut into equal bins.
 BINS_PER_EPOCH = 4
 # The open-ended last epoch of a server is a single bin with this number.
@@ -128,9 +123,8 @@ def epoch_bins(bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
     bins = (
         listed.groupBy("instance_id", "_bin")
         # Structs sort by their first field, load_seq, unique within a server.
-        .agg(F.array_sort(F.collect_list("_epoch")).alias("_epochs"))
-        # The bit length of the entry count bounds the halvings of the search.
-        .withColumn("_steps", F.length(F.bin(F.size("_epochs"))))
+        .agg(sorted_entries(F.col("_epoch")).alias("_epochs"))
+        .withColumn("_steps", search_steps("_epochs"))
     )
     return servers, bins
 
@@ -144,40 +138,11 @@ def _event_bin(seq: str = "seq") -> F.Column:
     )
 
 
-def _last_load_at_or_before(seq: str = "seq") -> F.Column:
-    """Position (1-based) in the joined bin's ``_epochs`` of the last epoch
-    loaded at or before the event's seq, 0 if none: a binary search of
-    ``_steps`` halvings, each keeping lo <= answer <= hi."""
-    s = F.col(seq)
-    n = F.size("_epochs")
-
-    def halve(acc: F.Column, _step: F.Column) -> F.Column:
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi + 1) / 2).cast("int")
-        at_or_before = F.element_at("_epochs", mid)["load_seq"] <= s
-        return F.when(lo >= hi, acc).otherwise(
-            F.struct(
-                F.when(at_or_before, mid).otherwise(lo).alias("lo"),
-                F.when(at_or_before, hi).otherwise(mid - 1).alias("hi"),
-            )
-        )
-
-    search = F.aggregate(
-        F.sequence(F.lit(1), F.col("_steps")),
-        F.struct(F.lit(0).alias("lo"), n.alias("hi")),
-        halve,
-    )["lo"]
-    # Most bins hold a single epoch; they need no search.
-    single = F.when(F.element_at("_epochs", 1)["load_seq"] <= s, F.lit(1)).otherwise(F.lit(0))
-    return F.when(n == 1, single).otherwise(search)
-
-
 def _found_epoch(seq: str = "seq") -> F.Column:
     """The (load_seq, end_seq, epoch) of the joined bin that holds the event,
     NULL when the event falls between epochs or before the first."""
-    pos = _last_load_at_or_before(seq)
-    found = F.when(pos >= 1, F.element_at("_epochs", F.greatest(pos, F.lit(1))))
     s = F.col(seq)
+    found = entry_at_or_before("_epochs", "load_seq", s, "_steps")
     return F.when(found["end_seq"].isNull() | (s < found["end_seq"]), found)
 
 

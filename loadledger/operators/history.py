@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.functions.search import entry_at_or_before, search_steps, sorted_entries
 from loadledger.operators.joins import broadcast_if_small, with_scope_key
 from loadledger.operators.summary import admit_workloads, workload_totals
 from loadledger.schema import COUNTERS, DEFAULT_CAP, MEASURES, OVERFLOW, RESERVED, UNSPECIFIED
@@ -142,27 +143,34 @@ def summaries_as_of(
     per_scope = broadcast_if_small(per_scope, known_max_rows=sizes.scopes)
     visible = charged.join(per_scope, on=sc, how="inner").where(F.col("seq") < F.col("_last_cut"))
     early = visible.where(F.col("seq") < F.col("_first_cut")).withColumn("k", F.lit(1).cast("bigint"))
+    # One row per (scope, bin) listing the intervals [lo, cut) that overlap
+    # the bin, sorted by lo; a completion binary-searches the row of its bin,
+    # so cuts crowded into one bin are not each paired with it.
     bins = (
         intervals.where(F.col("k") >= 2)
         .join(per_scope.select(*sc, "_width"), on=sc)
         .select(
             *sc,
-            "k",
-            "lo",
-            F.col("cut_seq").alias("_hi"),
+            F.struct("lo", F.col("cut_seq").alias("hi"), "k").alias("_interval"),
             F.explode(
                 F.sequence(
                     F.expr("lo div _width"), F.expr("(cut_seq - 1) div _width")
                 )
             ).alias("_bin"),
         )
+        .groupBy(*sc, "_bin")
+        .agg(sorted_entries(F.col("_interval")).alias("_intervals"))
+        .withColumn("_steps", search_steps("_intervals"))
     )
+    seq = F.col("seq")
+    found = entry_at_or_before("_intervals", "lo", seq, "_steps")
     later = (
-        visible.where(F.col("seq") >= F.col("_first_cut"))
+        visible.where(seq >= F.col("_first_cut"))
         .withColumn("_bin", F.expr("seq div _width"))
         .join(broadcast_if_small(bins, known_max_rows=6 * n_cuts + 2), on=[*sc, "_bin"], how="inner")
-        .where((F.col("seq") >= F.col("lo")) & (F.col("seq") < F.col("_hi")))
-        .drop("lo", "_hi")
+        .withColumn("_found", found)
+        .where(seq < F.col("_found")["hi"])
+        .withColumn("k", F.col("_found")["k"])
     )
     assigned = early.unionByName(later.select(*early.columns))
     per_cut = assigned.groupBy(*sc, "workload", "k").agg(

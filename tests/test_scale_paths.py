@@ -54,3 +54,26 @@ def test_summaries_as_of_equal_filtered_summaries(spark, data_root):
         s = capped_summary(part, 25, ["instance_id"], spark.createDataFrame([(inst,)], "instance_id string"))
         expected += [(inst, cut, *tuple(r)[1:]) for r in s.collect()]
     assert_same_rows(got.collect(), expected, "as of")
+
+
+def test_summaries_as_of_with_cuts_crowded_into_one_bin(spark, data_root):
+    # Twenty cuts on consecutive seq values between two far-apart cuts share a
+    # bin, so each reading in that stretch is found by searching the bin's
+    # sorted intervals rather than by a range filter.
+    f = facts(spark, str(data_root / "odd")).drop("end_ts")
+    inst = "sqlnode-000-00"
+    charged = charge_completions(f, 25, ["instance_id"])
+    seqs = [
+        r.seq
+        for r in f.where(F.col("instance_id") == inst).select("seq").distinct().orderBy("seq").collect()
+    ]
+    mid = len(seqs) // 2
+    picks = sorted({seqs[0], *range(seqs[mid], seqs[mid] + 20), seqs[-1] + 5})
+    cuts = spark.createDataFrame([(inst, c) for c in picks], "instance_id string, cut_seq long")
+    got = summaries_as_of(charged, cuts, ["instance_id"])
+    expected = []
+    for cut in picks:
+        part = f.where((F.col("instance_id") == inst) & (F.col("seq") < cut))
+        s = capped_summary(part, 25, ["instance_id"], spark.createDataFrame([(inst,)], "instance_id string"))
+        expected += [(inst, cut, *tuple(r)[1:]) for r in s.collect()]
+    assert_same_rows(got.collect(), expected, "as of, crowded cuts")
