@@ -78,35 +78,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrink by a constant factor and stars in one round.
     """
     edges = materialize(edges.select("a", "b").filter("a <> b").distinct())
-    labels = None
+    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
     turn = 0
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
         def least(column: str, turn=turn):
-            return F.min(F.struct(F.xxhash64(F.lit(turn), column), F.col(column).alias("node")))
-
-        near = both.unionByName(both.select("a", F.col("a").alias("b"))).groupBy("a").agg(least("b")["node"].alias("p"))
-        near = materialize(near)
-        parent = materialize(
-            both.join(near.withColumnRenamed("a", "b"), "b").unionByName(near.select("a", F.col("a").alias("b"), "p"))
-            .groupBy("a").agg(least("p")["node"].alias("p"))
-        )
-        if labels is None:
-            labels = parent.select(F.col("a").alias("node"), F.col("p").alias("label"))
-        else:
-            moved = parent.select(F.col("a").alias("label"), "p")
-            labels = labels.join(moved, "label", "left").select("node", F.coalesce("p", "label").alias("label"))
-        labels = materialize(labels)
+            return F.min(F.struct(F.xxhash64(F.lit(turn), column), F.col(column).alias("node")))["node"].alias("p")
+
+        itself = both.select("a", F.col("a").alias("b"))
+        near = both.unionByName(itself).groupBy("a").agg(least("b"))
+        # What the neighbours and the node itself have found nearest.
+        heard = both.join(near.withColumnRenamed("a", "b"), "b").select("a", "p").unionByName(near)
+        parent = materialize(heard.groupBy("a").agg(least("p")))
+        moved = parent.select(F.col("a").alias("label"), "p")
+        labels = labels.join(moved, "label", "left").select("node", F.coalesce("p", "label").alias("label"))
         edges = materialize(
             edges.join(parent.withColumnRenamed("p", "x"), "a")
             .join(parent.select(F.col("a").alias("b"), F.col("p").alias("y")), "b")
             .filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         )
         turn += 1
-    if labels is None:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    return labels
+    return materialize(labels)
 
 
 __all__ = [

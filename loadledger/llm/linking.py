@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from .frames import connected_components, materialize, materialize_table
 
-#: Rounds with one centre a bucket; what is still open then is tested pair by pair.
-CENTRE_ROUNDS = 5
+#: Rounds with one centre a bucket go on until testing what is still open pair
+#: by pair takes no more than this many tests for each open member.
+PAIRS_PER_MEMBER = 20
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -40,33 +41,31 @@ def link(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFra
     in one group when the search ends, so no link between groups is lost.
     """
     left = shared.withColumn("label", F.col("node"))
-    edges = labels = None
-    rounds = 0
-    while True:
-        open_keys = left.groupBy("key").agg(
-            F.max(F.struct("weight", "node", "label")).alias("centre"),
-            F.min("label").alias("low"), F.max("label").alias("high"),
-        ).filter("low < high")
-        if rounds < CENTRE_ROUNDS:
-            left = materialize(left.join(open_keys.select("key", "centre"), "key"))
-            tests = left.filter("label <> centre.label").select("node", F.col("centre.node").alias("other"))
+    edges = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    labels = None
+    by_centre = True
+    while by_centre:
+        buckets = materialize(
+            left.groupBy("key").agg(
+                F.max(F.struct("weight", "node", "label")).alias("centre"), F.count("*").alias("size"),
+                F.min("label").alias("low"), F.max("label").alias("high"),
+            ).filter("low < high").select("key", "centre", "size")
+        )
+        members, tests = buckets.agg(F.sum("size"), F.sum(F.expr("size * (size - 1) / 2"))).first()
+        if not members:
+            break
+        by_centre = labels is None or tests > PAIRS_PER_MEMBER * members
+        left = left.join(buckets.drop("size"), "key")
+        if by_centre:
+            tested = left.filter("label <> centre.label").select("node", F.col("centre.node").alias("other"))
         else:
-            left = materialize(left.join(open_keys.select("key"), "key", "left_semi"))
             others = left.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-            tests = left.join(others, "key").filter("node < other and label <> other_label")
-        if left.isEmpty():
-            break
-        pairs = tests.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        found = materialize(verify(pairs).select("a", "b"))
-        edges = found if edges is None else edges.unionByName(found)
+            tested = left.join(others, "key").filter("node < other and label <> other_label")
+        pairs = tested.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        edges = materialize(edges.unionByName(verify(pairs).select("a", "b")))
         labels = connected_components(edges)
-        if rounds == CENTRE_ROUNDS:
-            break
         left = (
             left.filter("node <> centre.node").select("key", "node", "weight")
             .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         )
-        rounds += 1
-    if labels is None:
-        return shared.select("node", F.col("node").alias("label")).limit(0)
-    return labels
+    return shared.select("node", F.col("node").alias("label")).limit(0) if labels is None else labels
