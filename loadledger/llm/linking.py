@@ -1,11 +1,10 @@
 """Groups of similar items from candidate buckets, without listing the pairs
 of a bucket.
 
-Items that share a bucket may be similar.  In each round every bucket names one
-member its centre and only the pairs (centre, other member) are verified; what
-matches is merged into one group.  Members already in the centre's group need no
-test, and a bucket whose members are all in one group is finished, so a bucket
-of a thousand near copies costs a thousand tests, not half a million.
+Items that share a bucket may be similar.  Every bucket names one member its
+centre, and the pairs (centre, other member) are verified first.  Members that
+match the same centre are in one group and need no test among themselves, so a
+bucket of a thousand near copies costs a thousand tests, not half a million.
 """
 
 from __future__ import annotations
@@ -17,9 +16,11 @@ from pyspark.sql import functions as F
 
 from .frames import connected_components, materialize, materialize_table
 
-#: Rounds with one centre a bucket go on until testing what is still open pair
-#: by pair takes no more than this many tests for each open member.
-PAIRS_PER_MEMBER = 20
+#: What the centres leave open is tested pair by pair if that takes no more than
+#: this many tests for each open member; otherwise it is dealt into finer buckets.
+PAIRS_PER_MEMBER = 50
+#: The same where no finer buckets are to be had.
+REFINED_PAIRS_PER_MEMBER = 1000
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -32,40 +33,56 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return materialize_table(shared.select("key", "node").join(weights, "node"), "weighted-buckets")
 
 
-def link(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link(
+    shared: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    refine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Groups of the nodes in ``shared`` (key, node, weight), as connected by
     the pairs that ``verify`` lets pass: (node, label), for linked nodes only.
 
     ``verify`` takes distinct pairs (a, b) with a < b and returns those that are
-    similar.  Every two nodes that share a bucket are either tested or already
+    similar.  ``refine`` takes nodes whose buckets hold many that are not similar,
+    and returns them in buckets (key, node) that keep similar nodes together but
+    set more of the others apart.  Every two nodes that share a bucket are either tested or already
     in one group when the search ends, so no link between groups is lost.
     """
-    left = shared.withColumn("label", F.col("node"))
+    left = shared.withColumn("part", F.col("node"))  # the group in its bucket
     edges = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    labels = None
-    by_centre = True
+    by_centre, first = True, True
+    most = PAIRS_PER_MEMBER if refine else REFINED_PAIRS_PER_MEMBER
     while by_centre:
+        parts = left.groupBy("key", "part").agg(F.max(F.struct("weight", "node", "part")).alias("centre"), F.count("*").alias("n"))
         buckets = materialize(
-            left.groupBy("key").agg(
-                F.max(F.struct("weight", "node", "label")).alias("centre"), F.count("*").alias("size"),
-                F.min("label").alias("low"), F.max("label").alias("high"),
-            ).filter("low < high").select("key", "centre", "size")
+            parts.groupBy("key").agg(F.max("centre").alias("centre"), F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("same"))
+            .filter("same < size * size")
         )
-        members, tests = buckets.agg(F.sum("size"), F.sum(F.expr("size * (size - 1) / 2"))).first()
+        members, tests = buckets.agg(F.sum("size"), F.sum(F.expr("(size * size - same) / 2"))).first()
         if not members:
             break
-        by_centre = labels is None or tests > PAIRS_PER_MEMBER * members
-        left = left.join(buckets.drop("size"), "key")
+        if not first and refine and tests > most * members:
+            nodes = left.join(buckets.select("key"), "key", "left_semi").select("node").distinct()
+            groups = connected_components(edges).withColumnRenamed("label", "part")
+            left = shared_buckets(refine(nodes)).join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+            refine, first, most = None, True, REFINED_PAIRS_PER_MEMBER
+            continue
+        by_centre = first or tests > most * members
+        first = False
+        left = left.join(buckets.select("key", "centre"), "key")
         if by_centre:
-            tested = left.filter("label <> centre.label").select("node", F.col("centre.node").alias("other"))
+            left = left.filter("node <> centre.node")
+            tested = left.filter("part <> centre.part").select("node", F.col("centre.node").alias("other"))
         else:
-            others = left.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-            tested = left.join(others, "key").filter("node < other and label <> other_label")
-        pairs = tested.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        edges = materialize(edges.unionByName(verify(pairs).select("a", "b")))
-        labels = connected_components(edges)
-        left = (
-            left.filter("node <> centre.node").select("key", "node", "weight")
-            .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        )
-    return shared.select("node", F.col("node").alias("label")).limit(0) if labels is None else labels
+            others = left.select("key", F.col("node").alias("other"), F.col("part").alias("other_part"))
+            tested = left.join(others, "key").filter("node < other and part <> other_part")
+        low, high = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
+        found = materialize(verify(tested.select(low, high).distinct()).select("a", "b"))
+        edges = edges.unionByName(found)
+        if by_centre:
+            links = found.withColumn("linked", F.lit(True))
+            left = (
+                left.withColumn("other", F.col("centre.node")).withColumns({"a": F.least("node", "other"), "b": F.greatest("node", "other")})
+                .join(links, ["a", "b"], "left")
+                .select("key", "node", "weight", F.when(F.col("linked"), F.col("centre.part")).otherwise(F.col("part")).alias("part"))
+            )
+    return connected_components(edges)

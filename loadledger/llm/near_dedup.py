@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import attach, keep_ids, materialize_table, prepare_workers
@@ -153,7 +153,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         either = F.size("a_shingles") + F.size("b_shingles") - common
         return both.filter(100 * common >= percent * either).select("a", "b").distinct()
 
-    labels = link(shared, verify)
+    def refine(nodes: DataFrame) -> DataFrame:
+        """Buckets by rare shingles.  Sets of similarity t must share one of the
+        first (1 - t) n + 1 shingles of each set of n, in any common order; with
+        the rarest first, texts that share only a common passage part."""
+        each = materialize_table(
+            sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key")),
+            "open-shingles",
+        )
+        often = each.groupBy("key").agg(F.count("*").alias("often")).filter("often > 1")
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("often", F.lit(1)), "key"))
+        first = each.join(often, "key", "left").withColumn("rank", rank)
+        return first.filter(f"rank <= n - ceil({percent} * n / 100) + 1").select("key", "node")
+
+    labels = link(shared, verify, refine)
     first = labels.groupBy("label").agg(F.min("node").alias("first"))
     groups = materialize_table(
         per_set.join(labels.join(first, "label").select("node", "first"), "node", "left")

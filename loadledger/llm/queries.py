@@ -10,7 +10,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_dedup, language, near_dedup, quality, token_counts, toxicity
+from . import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    language,
+    line_dedup,
+    near_dedup,
+    quality,
+    token_counts,
+    toxicity,
+)
 from .frames import fold
 
 #: Texts with more tokens than this don't fit a training sequence.
@@ -88,3 +98,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.filter(fold("doc_id", 3) != 1), vocabulary("byte_bpe_multi_50k.tiktoken"))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items of which each document holds at least ten words in a row."""
+    found = decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("phrase_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("phrase_items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one, or itself, already has."""
+    return line_dedup.deduplicate_lines(_table(spark, folder, "documents")).select("doc_id", "n_removed", "text")
