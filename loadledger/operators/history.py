@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.search import entry_at_or_before, search_steps, sorted_entries
-from loadledger.operators.joins import broadcast_if_small, with_scope_key
+from loadledger.operators.joins import broadcast_if_small, join_null_safe, with_scope_key
 from loadledger.operators.summary import admit_workloads, workload_totals
 from loadledger.schema import COUNTERS, DEFAULT_CAP, MEASURES, OVERFLOW, RESERVED, UNSPECIFIED
 from loadledger.session import materialize, materialize_table
@@ -36,7 +36,7 @@ def charge_completions(
     scope = list(scope or [])
     facts = materialize_table(facts, "charged-facts")
     totals = workload_totals(facts, scope)
-    admitted = admit_workloads(totals, cap, scope).select(*scope, "workload", "admit_rank")
+    admitted = materialize(admit_workloads(totals, cap, scope).select(*scope, "workload", "admit_rank"))
     side = broadcast_if_small(admitted, known_max_rows=None if scope else cap)
     name = F.col("workload")
     row = (
@@ -44,7 +44,7 @@ def charge_completions(
         .when(F.col("admit_rank").isNotNull(), name)
         .otherwise(F.lit(OVERFLOW))
     )
-    joined = facts.join(side, on=[*scope, "workload"], how="left")
+    joined = join_null_safe(facts, side, [*scope, "workload"], "left")
     return joined.withColumn("workload", row).drop("admit_rank")
 
 
@@ -75,7 +75,7 @@ def running_totals(
         F.coalesce(F.sum("_r_count").over(before), zero).alias("_o_count"),
         *[F.coalesce(F.sum(f"_r_{m}").over(before), zero).alias(f"_o_{m}") for m in MEASURES],
     )
-    joined = c.join(offsets, on=[*keys, "_range"], how="inner")
+    joined = join_null_safe(c, offsets, [*keys, "_range"], "inner")
     upto = (
         Window.partitionBy(*keys, "_range")
         .orderBy(*order)

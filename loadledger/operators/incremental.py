@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadledger.functions.measures import checked_sum
-from loadledger.operators.joins import GLOBAL_KEY, with_scope_key
+from loadledger.operators.joins import GLOBAL_KEY, join_null_safe, with_scope_key
 from loadledger.operators.summary import admit_workloads, reserved_seed_rows, workload_totals
 from loadledger.schema import COUNTERS, DEFAULT_CAP, OVERFLOW, RESERVED, UNSPECIFIED
 from loadledger.session import list_subfolders, path_exists
@@ -72,8 +72,7 @@ def absorb(
         # constant scope key never gathers every name into one task.
         used = F.broadcast(used)
     t = (
-        totals.join(known, on=keys, how="left")
-        .join(used, on=sc, how="left")
+        join_null_safe(join_null_safe(totals, known, keys, "left"), used, sc, "left")
         .withColumn("_used", F.coalesce("_used", zero))
     )
     name = F.col("workload")
@@ -82,7 +81,7 @@ def absorb(
         "_free", F.greatest(F.lit(cap).cast("bigint") - F.col("_used"), zero)
     )
     admitted = admit_workloads(candidates, F.col("_free"), sc).select(*keys, "admit_rank")
-    labeled = t.join(admitted, on=keys, how="left")
+    labeled = join_null_safe(t, admitted, keys, "left")
     keeps_name = name.isin(*RESERVED) | F.col("_known_slot").isNotNull() | F.col("admit_rank").isNotNull()
     row = F.when(keeps_name, name).otherwise(F.lit(OVERFLOW))
     slot = (

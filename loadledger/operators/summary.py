@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.measures import checked_sum
-from loadledger.operators.joins import GLOBAL_KEY, broadcast_if_small, with_scope_key
+from loadledger.operators.joins import GLOBAL_KEY, broadcast_if_small, join_null_safe, with_scope_key
 from loadledger.schema import COUNTERS, DEFAULT_CAP, MEASURES, OVERFLOW, RESERVED, UNSPECIFIED
 from loadledger.session import materialize
 
@@ -141,7 +141,7 @@ def fold_overflow(
     side = broadcast_if_small(
         admitted.select(*keys, "admit_rank"), known_max_rows=admitted_max_rows
     ) if admitted_max_rows is not None else admitted.select(*keys, "admit_rank")
-    joined = totals.join(side, on=keys, how="left")
+    joined = join_null_safe(totals, side, keys, "left")
     name = F.col("workload")
     row = (
         F.when(name.isin(*RESERVED), name)

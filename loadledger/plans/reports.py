@@ -18,12 +18,12 @@ from loadledger.sources.tables import read_statement_log
 QUARTILES = [0.25, 0.5, 0.75]
 LATENCY_ACCURACY = 10000
 
-# Literal forms replaced by "?" when statements are grouped by shape: quoted
-# strings (with doubled quotes inside), then digit runs, then lists of
-# placeholders, then runs of blanks.
-QUOTED = r"'([^']|'')*'"
+# Literal forms replaced by "?" when statements are grouped by shape.  Only
+# character classes repeat in these patterns: a repeated group would recurse once
+# for every character of a long literal or item of a long list.
+QUOTED = r"'[^']*'"
 DIGITS = r"[0-9]+"
-PLACEHOLDER_LIST = r"\?([ \t\r\n]*,[ \t\r\n]*\?)+"
+LISTED = r"\?[ \t\r\n]*,[ \t\r\n]*(?=\?)"  # a placeholder with another one after the comma
 BLANKS = r"[ \t\r\n]+"
 
 
@@ -154,9 +154,10 @@ def statement_shape(text: Column | str = "query_text") -> Column:
     """A statement text with its literals replaced by ``?``, lists of them
     collapsed to ``?+`` and blank runs to one space."""
     c = F.col(text) if isinstance(text, str) else text
-    c = F.regexp_replace(c, QUOTED, "?")
+    # A literal with doubled quotes inside is a row of quoted parts.
+    c = F.regexp_replace(F.regexp_replace(c, QUOTED, "\x01"), "\x01+", "?")
     c = F.regexp_replace(c, DIGITS, "?")
-    c = F.regexp_replace(c, PLACEHOLDER_LIST, "?+")
+    c = F.regexp_replace(F.regexp_replace(c, LISTED, "\x02"), "\x02+\\?", "?+")
     return F.trim(F.regexp_replace(c, BLANKS, " "))
 
 
@@ -165,18 +166,17 @@ def untagged_statement_shapes(spark: SparkSession, tables_dir: str) -> DataFrame
     servers, and what they cost, so that the heaviest untagged statements can
     be tagged first.  NULL texts form the shape NULL."""
     log = read_statement_log(spark, tables_dir)
-    rows = log.where(is_completion()).select(
+    rows = log.where(is_completion() & tag_of("query_text").isNull()).select(
         "instance_id",
         "seq",
-        "query_text",
+        statement_shape("query_text").alias("shape"),
         "rows_examined",
         "start_ts",
         "end_ts",
     )
-    untagged = distinct_events(rows).where(tag_of("query_text").isNull())
     return (
-        untagged.select(
-            statement_shape("query_text").alias("shape"),
+        distinct_events(rows).select(
+            "shape",
             "instance_id",
             F.coalesce("rows_examined", F.lit(0).cast("bigint")).alias("rows_examined"),
             F.coalesce(F.timestamp_diff("MICROSECOND", "start_ts", "end_ts"), F.lit(0).cast("bigint")).alias("duration_us"),

@@ -15,7 +15,8 @@ from loadledger.schema import (
     RESERVED,
     SUMMARY_COLUMNS,
 )
-from loadledger.session import materialize
+from loadledger.session import materialize, work_dir
+from loadledger.sources.catalog import publish_summary
 from loadledger.sources.tables import read_lookups, read_statement_log
 
 TOTALS_COLUMNS = [*SUMMARY_COLUMNS, "first_seq"]
@@ -77,13 +78,19 @@ def overflow_names(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP)
 
 
 def workload_summary(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    """The whole-log summary: all servers as one scope, first ``cap`` names."""
+    """The whole-log summary: all servers as one scope, first ``cap`` names.
+    It is published as the table ``workload_summary``."""
+    path = work_dir(spark, "published") + "/summary"
+    return publish_summary(_whole_log(spark, tables_dir, cap), "workload_summary", path)
+
+
+def _whole_log(spark: SparkSession, tables_dir: str, cap: int) -> DataFrame:
     return S.capped_summary(facts(spark, tables_dir), cap)
 
 
 def workload_summary_cap50(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole-log summary with a cap of 50 names."""
-    return workload_summary(spark, tables_dir, cap=50)
+    return _whole_log(spark, tables_dir, cap=50)
 
 
 def first_seen_order(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
@@ -120,14 +127,20 @@ def top_workloads_by_duration(
 
 def fleet_summary(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Every server's summary for each load of the component, counters and
-    cap restarting at each load; epochs without completions get zero rows."""
+    cap restarting at each load; epochs without completions get zero rows.
+    It is published as the table ``fleet_summary``."""
+    path = work_dir(spark, "published") + "/summary"
+    return publish_summary(_per_load(spark, tables_dir, cap), "fleet_summary", path, FLEET_SCOPE)
+
+
+def _per_load(spark: SparkSession, tables_dir: str, cap: int) -> DataFrame:
     f, b, _ = fleet_facts(spark, tables_dir)
     return S.capped_summary(f, cap, FLEET_SCOPE, b.select(*FLEET_SCOPE))
 
 
 def fleet_summary_cap50(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-server, per-load summary with a cap of 50 names per epoch."""
-    return fleet_summary(spark, tables_dir, cap=50)
+    return _per_load(spark, tables_dir, cap=50)
 
 
 def fleet_first_seen_order(
@@ -153,12 +166,12 @@ def daily_instance_summary(
 
 def count_workloads(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Number of rows of the whole-log summary, reserved rows included."""
-    return S.count_summary_rows(workload_summary(spark, tables_dir, cap))
+    return S.count_summary_rows(_whole_log(spark, tables_dir, cap))
 
 
 def fleet_count_workloads(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Number of summary rows per server and epoch."""
-    return S.count_summary_rows(fleet_summary(spark, tables_dir, cap), FLEET_SCOPE)
+    return S.count_summary_rows(_per_load(spark, tables_dir, cap), FLEET_SCOPE)
 
 
 def summary_grand_totals(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
@@ -195,16 +208,22 @@ def summary_grand_totals(spark: SparkSession, tables_dir: str, cap: int = DEFAUL
     )
 
 
+def simple_lower(column: str) -> F.Column:
+    """Lower case letter by letter.  ``lower`` makes two characters of a dotted
+    capital I, and a capital sigma depends on what follows it."""
+    return F.lower(F.translate(column, "\u0130\u03a3", "i\u03c3"))
+
+
 def lookup_workload(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Answer workload lookups against the whole-log summary: byte-exact, or
     after lower-casing both sides when the lookup ignores case."""
-    summary = broadcast_if_small(workload_summary(spark, tables_dir, cap), known_max_rows=cap + 2)
+    summary = broadcast_if_small(_whole_log(spark, tables_dir, cap), known_max_rows=cap + 2)
     lookups = read_lookups(spark, tables_dir)
     exact = lookups.where(~F.col("ignore_case")).join(summary, on="workload", how="inner")
-    keyed = summary.withColumn("_folded", F.lower("workload"))
+    keyed = summary.withColumn("_folded", simple_lower("workload"))
     folded = (
         lookups.where(F.col("ignore_case"))
-        .select("lookup_id", F.lower("workload").alias("_folded"))
+        .select("lookup_id", simple_lower("workload").alias("_folded"))
         .join(keyed, on="_folded", how="inner")
     )
     cols = ["lookup_id", *SUMMARY_COLUMNS]

@@ -106,6 +106,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop-compatible file system."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if it is absent)."""
     hpath, fs = _fs(spark, path)

@@ -3,19 +3,23 @@ accounting table of a server."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger.schema import SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from loadledger.schema import SUMMARY_COLUMNS
 
 
-def publish_summary(summary: DataFrame, name: str, path: str) -> DataFrame:
+def publish_summary(summary: DataFrame, name: str, path: str, scope: Sequence[str] = ()) -> DataFrame:
     """Write ``summary`` as a Parquet folder at ``path`` (replacing it) and
     register it under ``name`` for SQL, replacing any earlier table of that
     name.  The name reads the written folder, so every query of it sees the
-    same snapshot.  Returns the published table."""
+    same snapshot.  The columns are those of ``scope``, if any, and the six of a
+    summary.  Returns the published table."""
     spark = summary.sparkSession
-    summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(path)
-    spark.read.schema(SUMMARY_SCHEMA).parquet(path).createOrReplaceTempView(name)
+    published = summary.select(*scope, *SUMMARY_COLUMNS)
+    published.write.mode("overwrite").parquet(path)
+    spark.read.schema(published.schema).parquet(path).createOrReplaceTempView(name)
     return spark.table(name)
 
 

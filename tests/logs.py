@@ -31,7 +31,7 @@ def event(
 
 
 def tagged(name: str) -> str:
-    return f"SELECT * FROM test_table WHERE id = 1 /* WORKLOAD_NAME={name} */"
+    return f"SELECT price, stock FROM shelf_items WHERE aisle = 7 /* WORKLOAD_NAME={name} */"
 
 
 def make_log(spark: SparkSession, events: list[tuple]) -> DataFrame:

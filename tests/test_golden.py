@@ -10,15 +10,15 @@ from loadledger.operators.summary import capped_summary
 
 from tests.logs import as_dict, event, make_log, tagged
 
-UNTAGGED = "SELECT * FROM test_table WHERE id = 1"
+UNTAGGED = "SELECT price, stock FROM shelf_items WHERE aisle = 7"
 
 
 def prefix() -> list[tuple]:
-    """Install, 14 tagged inserts and one tagged update."""
-    rows = [event(0, "INSTALL COMPONENT 'file://accounting'")]
+    """Install, tagged inserts and one tagged update."""
+    rows = [event(0, "LOAD ACCOUNTING")]
     for i in range(14):
-        rows.append(event(1 + i, f"INSERT INTO test_table (content) VALUES ('cc') /* WORKLOAD_NAME=batch_job_1 */", affected=1))
-    rows.append(event(15, "UPDATE test_table SET content = 'dd' WHERE id BETWEEN 6 AND 9 /* WORKLOAD_NAME=batch_job_1 */", examined=4, affected=4))
+        rows.append(event(1 + i, f"INSERT INTO deliveries SELECT * FROM dock_queue LIMIT 1 /* WORKLOAD_NAME=restock/nightly */", affected=1))
+    rows.append(event(15, "UPDATE deliveries SET checked = TRUE WHERE pallet IN (31, 32, 33, 34) /* WORKLOAD_NAME=restock/nightly */", examined=4, affected=4))
     return rows
 
 
@@ -28,35 +28,35 @@ def summary_of(spark, rows, cap=5000):
 
 def test_counters_match(spark):
     rows = prefix() + [
-        event(16, tagged("api_endpoint_1"), "EOF", 1, 1, 0, 459),
-        event(17, tagged("api_endpoint_1").replace("id = 1", "id BETWEEN 1 AND 3"), "EOF", 3, 3, 0, 466),
-        event(18, tagged("api_endpoint_1").replace(" WHERE id = 1", ""), "EOF", 14, 0, 0, 473),
+        event(16, tagged("shop/aisle_view"), "EOF", 1, 1, 0, 459),
+        event(17, tagged("shop/aisle_view").replace("aisle = 7", "aisle < 4"), "EOF", 3, 3, 0, 466),
+        event(18, tagged("shop/aisle_view").replace(" WHERE aisle = 7", ""), "EOF", 14, 0, 0, 473),
     ]
     got = as_dict(summary_of(spark, rows))
-    assert got["api_endpoint_1"] == (3, 18, 4, 0, 1398)
-    assert got["batch_job_1"] == (15, 4, 0, 18, 15)
+    assert got["shop/aisle_view"] == (3, 18, 4, 0, 1398)
+    assert got["restock/nightly"] == (15, 4, 0, 18, 15)
     assert got["__UNSPECIFIED__"][0] == 1
 
 
-def test_readme_running_totals(spark):
+def test_running_totals_of_one_workload(spark):
     rows = prefix() + [
-        event(16, tagged("api_endpoint_1"), "EOF", 1, 1, 0, 459),
-        event(17, tagged("api_endpoint_1"), "EOF", 3, 3, 0, 466),
-        event(18, tagged("api_endpoint_1"), "EOF", 14, 0, 0, 473),
+        event(16, tagged("shop/aisle_view"), "EOF", 1, 1, 0, 459),
+        event(17, tagged("shop/aisle_view"), "EOF", 3, 3, 0, 466),
+        event(18, tagged("shop/aisle_view"), "EOF", 14, 0, 0, 473),
     ]
     facts = measured_statements(make_log(spark, rows))
     charged = charge_completions(facts, 5000)
-    out = running_totals(charged).where("workload = 'api_endpoint_1'").orderBy("seq").collect()
+    out = running_totals(charged).where("workload = 'shop/aisle_view'").orderBy("seq").collect()
     assert [tuple(r)[3:] for r in out] == [(1, 1, 1, 0, 459), (2, 4, 4, 0, 925), (3, 18, 4, 0, 1398)]
 
 
 def test_fill_table_capacity(spark):
-    rows = prefix() + [event(16 + i, tagged(f"api_endpoint_{i + 1}"), "EOF", 1, 1, 0) for i in range(5009)]
+    rows = prefix() + [event(16 + i, tagged(f"till-{i + 1}"), "EOF", 1, 1, 0) for i in range(5009)]
     out = summary_of(spark, rows)
     got = as_dict(out)
     assert len(got) == 5002
     assert got["__OVERFLOW__"][0] == 10
-    assert "api_endpoint_4999" in got and "api_endpoint_5000" not in got
+    assert "till-4999" in got and "till-5000" not in got
 
 
 def test_unspecified(spark):

@@ -8,7 +8,7 @@ from loadledger.functions.tags import comments_of, tag_of, workload_of
 
 # (text, expected tag, "" meaning no tag).  Texts are made up for the test.
 VECTORS = [
-    ("SELECT /* WORKLOAD_NAME=api_endpoint_1 */ 1", "api_endpoint_1"),
+    ("SELECT /* WORKLOAD_NAME=shop.cart */ 1", "shop.cart"),
     ("/*WORKLOAD_NAME=a*/", "a"),
     ("SELECT 1 -- WORKLOAD_NAME=a", ""),
     ("/* WORKLOAD_NAME=a", ""),
