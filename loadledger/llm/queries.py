@@ -18,6 +18,7 @@ from . import (
     line_dedup,
     near_dedup,
     quality,
+    repeats,
     token_counts,
     toxicity,
 )
@@ -112,3 +113,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one, or itself, already has."""
     return line_dedup.deduplicate_lines(_table(spark, folder, "documents")).select("doc_id", "n_removed", "text")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 100 bytes and more are kept only once."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
