@@ -21,9 +21,10 @@ def _append(rows: DataFrame, table: str, buckets: int) -> None:
     )
 
 
-def deduplicate(docs: DataFrame, index_table: str, buckets: int = 64) -> DataFrame:
+def deduplicate(docs: DataFrame, index_table: str, buckets: int = 16) -> DataFrame:
     """Deduplicate a delivery of documents against the index table and add its
-    new texts to it.  The table is created on first use.
+    new texts to it.  The table is created on first use with ``buckets``
+    files; choose as many as keep a file's share of all digests near 1 GB.
 
     Texts are equal when their bytes are; a null text counts as empty.  Among
     equal texts of one delivery the largest doc_id stays; a text that an earlier
@@ -43,7 +44,10 @@ def deduplicate(docs: DataFrame, index_table: str, buckets: int = 64) -> DataFra
     )
     found = groups.select("digest", "keep_id")
     if not spark.catalog.tableExists(index_table):
-        _append(found.limit(0), index_table, buckets)
+        spark.sql(
+            f"CREATE TABLE {index_table} (digest BINARY, keep_id {docs.schema['doc_id'].dataType.simpleString()}) "
+            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS"
+        )
     known = spark.table(index_table).select("digest")
     _append(found.join(known.hint("merge"), "digest", "left_anti"), index_table, buckets)
     stays = spark.table(index_table).select("digest", "keep_id")
