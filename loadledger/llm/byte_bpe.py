@@ -17,6 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,17 +126,17 @@ class _Encoded(dict):
         return ids
 
 
-_workers: dict[str, tuple[_Encoded, list[bytes]]] = {}
+_workers: dict[str, tuple[_Encoded, pa.Array]] = {}
 
 
-def _vocabulary(path: str) -> tuple[_Encoded, list[bytes]]:
+def _vocabulary(path: str) -> tuple[_Encoded, pa.Array]:
     """The worker's copy of a vocabulary, kept between tasks."""
     if path not in _workers:
         ranks = load_ranks(path)
-        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        tokens: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        _workers[path] = _Encoded(ranks), tokens
+        _workers[path] = _Encoded(ranks), pa.array(tokens, pa.binary())
     return _workers[path]
 
 
@@ -168,12 +169,13 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that an array of token ids stands for as a binary column
-    ``decoded``.  A null array gives null; an id outside the vocabulary fails."""
+    ``decoded``.  A null array gives null, as does one with a null or unused id; an
+    id beyond the vocabulary fails."""
 
     def bytes_of(arrays: pa.Array) -> pa.Array:
         _, tokens = _vocabulary(ranks_path)
-        return pa.array(
-            [None if a is None else b"".join(map(tokens.__getitem__, a)) for a in arrays.to_pylist()], pa.binary()
-        )
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(arrays), 0).to_numpy()]).astype(np.int32)
+        pieces = pa.ListArray.from_arrays(pa.array(ends), tokens.take(arrays.flatten()), mask=arrays.is_null())
+        return pc.binary_join(pieces, b"")
 
     return _with_column(docs, decoded, T.BinaryType(), bytes_of, ids)
