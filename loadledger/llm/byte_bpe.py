@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a public rank file.
 
-A pre-token is merged lowest rank first through a rank queue: each merge rank
+Pre-tokens are merged lowest rank first through a rank queue: each merge rank
 has a bucket of positions, and a two-level bitmap over the ranks finds the next
 non-empty bucket by its lowest set bit.  Positions form a linked list; entries
 that a neighbouring merge has made stale are skipped when they come up.  A
@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from heapq import heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,8 @@ from .pretokens import split
 
 #: Encoded pre-tokens that a Python worker remembers before it starts afresh.
 CACHE_ENTRIES = 400_000
+#: Characters of new pre-tokens that share one queue; a longer pre-token has its own.
+TOGETHER_BYTES = 100_000
 _WORD_BITS = 256  # ranks in one word of the bitmap
 
 
@@ -37,7 +38,7 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions waiting to be merged, lowest rank first, then leftmost."""
+    """Positions waiting to be merged, in one bucket for each rank."""
 
     def __init__(self) -> None:
         self.summary = 0
@@ -45,85 +46,114 @@ class RankQueue:
         self.buckets: dict[int, list[int]] = {}
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
+        if rank in self.buckets:
+            self.buckets[rank].append(position)
             return
         self.buckets[rank] = [position]
         word, bit = divmod(rank, _WORD_BITS)
         self.words[word] = self.words.get(word, 0) | 1 << bit
         self.summary |= 1 << word
 
-    def pop(self) -> tuple[int, int] | None:
+    def pop(self) -> tuple[int, list[int]] | None:
+        """The lowest rank that has positions, and these, leftmost last."""
         if not self.summary:
             return None
         word = (self.summary & -self.summary).bit_length() - 1
         bits = self.words[word]
         low = bits & -bits
+        self.words[word] = bits ^ low
+        if bits == low:
+            self.summary ^= 1 << word
         rank = word * _WORD_BITS + low.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[word] = bits ^ low
-            if bits == low:
-                self.summary ^= 1 << word
-        return rank, position
-
-
-def encode_pretoken(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one pre-token's tokens."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    end = list(range(1, n + 1))  # end[i]: where the token that starts at i ends; 0 once merged away
+        return rank, sorted(self.buckets.pop(rank), reverse=True)
+
+
+def encode_pretokens(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+    """Ids of the tokens of each pre-token.
+
+    All share one queue: merges in one pre-token don't affect the others, so each
+    still sees its own lowest rank first, and a bucket serves many at once.
+    """
+    data = b"".join(pieces)
+    n = len(data)
+    starts = list(accumulate(map(len, pieces), initial=0))
+    edge = bytearray(n + 1)  # 1 where a pre-token starts or the last one ends
+    for start in starts:
+        edge[start] = 1
+    end = list(range(1, n + 1))  # end[i]: where the token that starts at i ends
     before = list(range(-1, n))
     waiting = [-1] * n  # rank at which the token at i may merge with the next one
     queue = RankQueue()
-    rank_of = ranks.get
+    rank_of, push = ranks.get, queue.push
     for i in range(n - 1):
-        rank = rank_of(piece[i : i + 2], -1)
-        if rank >= 0:
+        if not edge[i + 1] and (rank := rank_of(data[i : i + 2], -1)) >= 0:
             waiting[i] = rank
-            queue.push(rank, i)
+            push(rank, i)
     while (entry := queue.pop()) is not None:
-        rank, i = entry
-        if waiting[i] != rank:
+        rank, bucket = entry
+        lowest = rank
+        while bucket and lowest >= rank:
+            i = bucket.pop()
+            if waiting[i] != rank:
+                continue
+            gone = end[i]
+            stop = end[i] = end[gone]
+            waiting[gone] = waiting[i] = -1
+            if not edge[stop]:
+                before[stop] = i
+                new = waiting[i] = rank_of(data[i : end[stop]], -1)
+                if new >= 0:
+                    push(new, i)
+                    lowest = min(lowest, new)
+            if not edge[i]:
+                left = before[i]
+                new = waiting[left] = rank_of(data[left:stop], -1)
+                if new >= 0:
+                    push(new, left)
+                    lowest = min(lowest, new)
+        for i in bucket:  # a merge has opened one of lower rank, which comes first
+            push(rank, i)
+    out = []
+    for start, piece in zip(starts, pieces):
+        if piece in ranks:
+            out.append([ranks[piece]])
             continue
-        gone = end[i]
-        stop = end[i] = end[gone]
-        end[gone], waiting[gone], waiting[i] = 0, -1, -1
-        if stop < n:
-            before[stop] = i
-            rank = rank_of(piece[i : end[stop]], -1)
-            if rank >= 0:
-                waiting[i] = rank
-                queue.push(rank, i)
-        if i:
-            left = before[i]
-            rank = waiting[left] = rank_of(piece[left:stop], -1)
-            if rank >= 0:
-                queue.push(rank, left)
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i : end[i]]])
-        i = end[i]
-    return ids
+        ids, i, last = [], start, start + len(piece)
+        while i < last:
+            ids.append(ranks[data[i : end[i]]])
+            i = end[i]
+        out.append(ids)
+    return out
 
 
 class _Encoded(dict):
-    """Ids of pre-tokens as packed 32-bit numbers, encoded when first met."""
+    """Ids of pre-tokens as packed 32-bit numbers."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, pretoken: str) -> bytes:
-        ids = np.array(encode_pretoken(pretoken.encode("utf-8"), self.ranks), dtype=np.int32).tobytes()
+    def encode_all(self, texts: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given as pre-tokens; those not met before are encoded together."""
+        new = list(set(chain.from_iterable(texts)) - self.keys())
+        first = 0
+        while first < len(new):
+            last, size = first, 0
+            while last < len(new) and size < TOGETHER_BYTES:
+                size += len(new[last])
+                last += 1
+            group = new[first:last]
+            for pretoken, ids in zip(group, encode_pretokens([p.encode("utf-8") for p in group], self.ranks)):
+                self[pretoken] = np.array(ids, dtype=np.int32).tobytes()
+            first = last
+        packed = [b"".join(map(self.__getitem__, pretokens)) for pretokens in texts]
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        if len(pretoken) < 64:
-            self[pretoken] = ids
-        return ids
+        else:
+            for pretoken in new:
+                if len(pretoken) >= 64:
+                    del self[pretoken]
+        return packed
 
 
 _workers: dict[str, tuple[_Encoded, pa.Array]] = {}
@@ -160,7 +190,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
 
     def encoded(texts: pa.Array) -> pa.Array:
         known, _ = _vocabulary(ranks_path)
-        packed = [b"".join(map(known.__getitem__, split(t))) if t else b"" for t in texts.to_pylist()]
+        packed = known.encode_all([split(t) if t else [] for t in texts.to_pylist()])
         offsets = np.fromiter(accumulate((len(p) // 4 for p in packed), initial=0), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from loadledger.llm.byte_bpe import decode, encode, encode_pretoken, load_ranks
+from loadledger.llm.byte_bpe import decode, encode, encode_pretokens, load_ranks
 from loadledger.llm.pretokens import PATTERN, split
 from loadledger.llm.token_counts import count_tokens
 
@@ -36,10 +36,17 @@ def test_long_pretokens_merge_as_in_the_library(folder):
     ranks = load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(1)
-    for size in (1, 2, 7, 60, 5000):
-        for letters in ("ab", "aaaab", "thesingrao"):
-            piece = "".join(rng.choices(letters, k=size))
-            assert encode_pretoken(piece.encode(), ranks) == library.encode_ordinary(piece)
+    sizes = [1, 2, 7, 7, 8, 9, 60, 5000]
+    pieces = ["".join(rng.choices(letters, k=size)) for size in sizes * 20 for letters in ("ab", "aaaab", "thesingrao")]
+    together = encode_pretokens([p.encode() for p in pieces], ranks)
+    assert together == [library.encode_ordinary(p) for p in pieces]
+    assert encode_pretokens([pieces[-1].encode()], ranks) == together[-1:]
+
+
+def test_a_merge_that_opens_a_lower_rank_is_followed_first():
+    # Made-up ranks: "ab" + "a" may merge earlier than the next "ab".
+    ranks = {b"a": 0, b"b": 1, b"aba": 2, b"ab": 3}
+    assert encode_pretokens([b"abab", b"b", b"abb"], ranks) == [[2, 1], [1], [3, 1]]
 
 
 def test_both_split_patterns_agree():
