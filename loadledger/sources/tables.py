@@ -7,7 +7,11 @@ the folder or a dataset path as an argument.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadledger.schema import (
     LIFECYCLE_SCHEMA,
@@ -20,11 +24,13 @@ from loadledger.schema import (
 # Microsecond precision for timestamps written as text (JSON, CSV).
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # How NULL is spelled in CSV files, so that it differs from empty text (the
-# convention of many databases' text exports).  CSV cannot mark a field as
-# NULL other than by a token, so a text consisting of exactly this token reads
-# back as NULL; JSON and Parquet have no such limit.
+# convention of many databases' text exports).  A text that reads like the token,
+# or like one already escaped, is written with one more backslash in front.
 CSV_NULL = "\\N"
 
+_LIKE_CSV_NULL = r"\A\\+N\z"
+_ESCAPED_CSV_NULL = r"\A\\{2,}N\z"
+
 FORMATS = ("parquet", "json", "csv")
 
 
@@ -51,6 +57,12 @@ def _text_options(fmt: str) -> dict[str, str]:
     return opts
 
 
+def _change_texts(log: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    """Change the values of text columns that match a pattern."""
+    texts = [f.name for f in log.schema if f.dataType == T.StringType()]
+    return log.withColumns({c: F.when(F.col(c).rlike(pattern), change(F.col(c))).otherwise(F.col(c)) for c in texts})
+
+
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a statement log in Parquet, JSON lines or CSV with the declared
     ten-column schema; nothing is inferred, filtered or deduplicated."""
@@ -59,7 +71,10 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.schema(STATEMENT_LOG_SCHEMA)
     if fmt == "parquet":
         return reader.parquet(path)
-    return reader.options(**_text_options(fmt)).format(fmt).load(path)
+    log = reader.options(**_text_options(fmt)).format(fmt).load(path)
+    if fmt == "csv":
+        log = _change_texts(log, _ESCAPED_CSV_NULL, lambda text: F.substr(text, F.lit(2)))
+    return log
 
 
 def write_log(log: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> None:
@@ -68,7 +83,10 @@ def write_log(log: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> N
     control characters kept, timestamps to the microsecond."""
     if fmt not in FORMATS:
         raise ValueError(f"unknown log format {fmt!r}; expected one of {FORMATS}")
-    writer = log.select(*STATEMENT_LOG_SCHEMA.fieldNames()).write.mode(mode)
+    log = log.select(*STATEMENT_LOG_SCHEMA.fieldNames())
+    if fmt == "csv":
+        log = _change_texts(log, _LIKE_CSV_NULL, lambda text: F.concat(F.lit("\\"), text))
+    writer = log.write.mode(mode)
     if fmt == "parquet":
         writer.parquet(path)
         return

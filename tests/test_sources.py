@@ -32,14 +32,13 @@ def test_formats_round_trip(spark, fmt):
     assert_same_rows(read_log(spark, path, fmt).collect(), log.collect(), fmt)
 
 
-def test_csv_null_token_is_the_only_ambiguity(spark):
-    from loadledger.sources.tables import CSV_NULL
-
-    log = make_log(spark, [event(0, CSV_NULL), event(1, None), event(2, "")])
+def test_csv_keeps_texts_that_look_like_null(spark):
+    texts = ["\\N", None, "", "\\\\N", "\\\\\\N", "\\N\n", "a\\N", "\\"]
+    log = make_log(spark, [event(i, t) for i, t in enumerate(texts)])
     path = tempfile.mkdtemp(prefix="loadledger-test-") + "/log"
     write_log(log, path, "csv")
     back = {r.seq: r.query_text for r in read_log(spark, path, "csv").collect()}
-    assert back == {0: None, 1: None, 2: ""}
+    assert back == dict(enumerate(texts))
 
 
 @pytest.mark.parametrize("fmt", ["json", "csv"])
