@@ -95,6 +95,14 @@ def test_merge_twice_inserts_nothing(spark):
     assert sorted(r.seq for r in curated.read_merged(spark, table).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_ingest_keeps_an_empty_server_name(spark):
+    log = make_log(spark, [event(1, tagged("a"), instance_id=""), event(1, tagged("a"), instance_id="007")])
+    out = tempfile.mkdtemp(prefix="loadledger-test-")
+    for _ in range(2):
+        curated.ingest_events(log, f"{out}/c", f"{out}/q")
+    assert sorted(r.instance_id for r in curated.read_curated(spark, f"{out}/c").collect()) == ["", "007"]
+
+
 def test_merge_checks_each_server_in_its_own_range(spark):
     # Two servers whose seq ranges are far apart, and a key (db-1, 1000)
     # that only the other server held before: it is new and must be added.
