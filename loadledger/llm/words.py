@@ -89,6 +89,15 @@ def located_words(text: str | bytes | None, rule: tuple[np.ndarray, np.ndarray])
     return np.concatenate(hashes), np.concatenate(starts)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order, by one sort; ``np.unique`` builds
+    a hash table first, which takes several times as long for mostly different numbers."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words.  A text of fewer
     words is one shingle, its whole sequence; one without words has none."""
@@ -99,4 +108,4 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     total = np.full(n, run, dtype=np.uint64)
     for i in range(run):
         total = mix(total * _BASE + words[i : i + n])
-    return np.unique(total)
+    return sorted_distinct(total)
