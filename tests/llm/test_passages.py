@@ -111,3 +111,11 @@ def test_edit_limit_matches_the_full_matrix():
             for j, y in enumerate(b, 1):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         assert within_edits(np.array(a), np.array(b, dtype=int)) == (row[-1] <= int(0.1 * max(len(a), len(b))))
+
+
+def test_a_repeated_word_does_not_decide_the_hash_of_a_line():
+    rows = ["a1 | b2 | c3 | d4", "e5 | f6 | g7 | h8", "| i9 | j0 | k1 | l2 |", "", "| | |"]
+    hashes, n_words = simhashes(rows)
+    assert len(set(hashes[:3].tolist())) == 3
+    assert n_words.tolist() == [7, 7, 9, 0, 3]
+    assert simhashes(["a1 b2 | | | c3 d4"])[0][0] == simhashes(["a1 | b2 | c3 | d4"])[0][0]
