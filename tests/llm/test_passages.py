@@ -69,14 +69,21 @@ def test_first_occurrence_of_a_line_stays(spark):
         (2, f"hello world 34\n\nother\n{long}"),
         (3, "same\nsame\nSAME"),
         (4, None), (5, ""), (6, "\n\n"),
-        (7, "hello world 99"),
+        (7, "hello world 99"), (8, "HELLO world  12 "),
     ]
     got = {r.doc_id: (r.text, r.n_removed) for r in deduplicate_lines(frame(spark, docs)).collect()}
     assert got == {
-        1: (docs[0][1], 0), 2: ("\nother", 2), 3: ("same", 2), 4: (None, 0), 5: ("", 0), 6: ("\n\n", 0), 7: ("", 1),
+        1: (docs[0][1], 0), 2: ("hello world 34\n\nother", 1), 3: ("same", 2), 4: (None, 0), 5: ("", 0), 6: ("\n\n", 0),
+        7: (docs[6][1], 0), 8: ("", 1),
     }
 
 
+def test_lines_that_differ_in_their_digits_stay(spark):
+    rows = ["Revenue 2019: 451", "Revenue 2020: 783", "11 22 33 44 55 66 77 88 99 10", "21 32 43 54 65 76 87 98 19 20"]
+    docs = [(1, "\n".join(rows[::2])), (2, "\n".join(rows[1::2]))]
+    assert {(r.text, r.n_removed) for r in deduplicate_lines(frame(spark, docs)).collect()} == {(text, 0) for _, text in docs}
+
+
 def test_slightly_changed_lines_are_found(spark):
     """Lines that differ in one word of many, as far as their SimHashes are close."""
     rng = random.Random(6)
