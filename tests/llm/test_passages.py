@@ -8,7 +8,8 @@ import re
 import numpy as np
 
 from loadledger.llm.decontaminate import find_passages
-from loadledger.llm.line_dedup import deduplicate_lines, simhashes, within_edits
+from loadledger.llm.line_dedup import deduplicate_lines, normalised, within_edits
+from loadledger.llm.words import BLANK_SEPARATED, word_hashes
 
 from .corpus import documents, frame, prose
 
@@ -84,20 +85,34 @@ def test_lines_that_differ_in_their_digits_stay(spark):
     assert {(r.text, r.n_removed) for r in deduplicate_lines(frame(spark, docs)).collect()} == {(text, 0) for _, text in docs}
 
 
+def _changed(rng, words, edits):
+    """Words replaced, inserted and deleted at even distances, so that no long run stays whole."""
+    out = list(words)
+    for n in reversed(range(edits)):
+        at = (2 * n + 1) * len(words) // (2 * edits)
+        out[at : at + rng.randint(0, 1)] = [prose(rng, 1) + "q"] * rng.randint(0, 1)
+    return out
+
+
 def test_slightly_changed_lines_are_found(spark):
-    """Lines that differ in one word of many, as far as their SimHashes are close."""
+    """All lines within a tenth of their words, against a comparison of all pairs."""
     rng = random.Random(6)
-    docs, expected = [], 0
-    for n in range(40):
-        words = prose(rng, 60).split()
-        other = [*words[:-1], words[-1] + "s"]
-        first, second = " ".join(words), " ".join(other)
-        docs += [(2 * n, first), (2 * n + 1, second)]
-        a, b = simhashes([first, second])[0]
-        expected += (int(a) ^ int(b)).bit_count() <= 3 if (int(a) < 0) == (int(b) < 0) else ((int(a) ^ int(b)) & (2**64 - 1)).bit_count() <= 3
-    got = deduplicate_lines(frame(spark, docs)).collect()
-    assert sum(r.n_removed for r in got) == expected > 0
-    assert all(r.doc_id % 2 for r in got if r.n_removed)
+    lines = []
+    for size in (8, 9, 10, 11, 19, 20, 29, 30, 40, 60, 80, 150):
+        for filler in ("", "| "):
+            words = prose(rng, size).replace(" ", f" {filler}").split()
+            lines += [words, *(_changed(rng, words, e) for e in (1, len(words) // 10, len(words) // 10, len(words) // 10 + 1))]
+        lines.append(["la"] * size)
+    lines = [" ".join(words) for words in lines]
+    hashes = [word_hashes(normalised(line), BLANK_SEPARATED) for line in lines]
+    group = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if group[a] != group[b] and within_edits(hashes[a], hashes[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = deduplicate_lines(frame(spark, list(enumerate(lines)))).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {i for i, g in enumerate(group) if g != i}
 
 
 def test_empty_table_of_lines(spark):
@@ -120,9 +135,6 @@ def test_edit_limit_matches_the_full_matrix():
         assert within_edits(np.array(a), np.array(b, dtype=int)) == (row[-1] <= int(0.1 * max(len(a), len(b))))
 
 
-def test_a_repeated_word_does_not_decide_the_hash_of_a_line():
-    rows = ["a1 | b2 | c3 | d4", "e5 | f6 | g7 | h8", "| i9 | j0 | k1 | l2 |", "", "| | |"]
-    hashes, n_words = simhashes(rows)
-    assert len(set(hashes[:3].tolist())) == 3
-    assert n_words.tolist() == [7, 7, 9, 0, 3]
-    assert simhashes(["a1 b2 | | | c3 d4"])[0][0] == simhashes(["a1 | b2 | c3 | d4"])[0][0]
+def test_table_rows_that_share_only_their_bars_stay(spark):
+    rows = [" | ".join(prose(random.Random(10 * n + i), 1) + f"{n}x{i}" for i in range(12)) for n in range(6)]
+    assert all(r.n_removed == 0 for r in deduplicate_lines(frame(spark, list(enumerate(rows)))).collect())
