@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from .frames import bounded_sample, prepare_workers
 from .words import BLANK_SEPARATED, located_words
 
+#: Documents scored below this are bad.
+LEAST_QUALITY = 0.7
 PASSAGE_BYTES = 1000
 #: Labelled documents used for training; those of more passages are left out of it.
 TRAINING_ROWS = 5000

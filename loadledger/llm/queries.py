@@ -90,7 +90,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by a classifier trained outside one quarter of the labels."""
     docs, labels = _learning_rows(spark, folder, 4, 2)
-    return _judged(quality.score(docs, quality.train(docs, labels)), 4, 2, 0.7)
+    return _judged(quality.score(docs, quality.train(docs, labels)), 4, 2, quality.LEAST_QUALITY)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
