@@ -1,12 +1,13 @@
-"""Repeated passages, found by sorting suffixes with a difference cover.
+"""Repeated passages, found by naming the text after sampled positions.
 
 Of every document the byte positions that are 1 or 2 modulo 3 are sampled.
 Triples of characters (eight bytes each) at the sampled positions are sorted and
-named by rank; triples of these names are sorted and named again, which orders
-the sampled suffixes by their first 72 bytes.  For any two positions one of the
-next three steps leads both to sampled positions, so the remaining suffixes are
-merged in by at most two bytes and the names that follow.  Neighbours that agree on
-100 bytes are repeats; all but the first lose those bytes.
+named by rank; triples of these names are sorted and named again, so that equal
+names stand for equal stretches of 72 bytes.  The sample is a difference cover: for
+any two positions a step of 0, 1 or 2 bytes leads both to sampled ones.  Positions
+are grouped by the names after each step and the few bytes that these leave out of 100.
+Those in one group start equal strings; all but the first lose those bytes.  Only
+equality counts, so suffixes are not put in order beyond their names.
 
 Only stretches that can repeat are sorted: equal 100-byte strings have the same
 least 32-byte hash, and a hash that occurs once in the corpus rules its strings out.
@@ -143,7 +144,7 @@ def _repeated_starts(docs: DataFrame, kind: str) -> DataFrame:
         key = F.struct(F.lit(step).alias("step"), "x", "y", F.concat_ws(",", *rest).alias("rest")).alias("key")
         one = both.select("doc_id", "at", key)
         merged = one if merged is None else merged.unionByName(one)
-    merged = materialize_table(merged, "merged-suffixes")
+    merged = materialize_table(merged, "named-strings")
     earliest = merged.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     again = merged.join(earliest, "key").filter(F.struct("doc_id", "at") > F.col("first"))
     return again.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
