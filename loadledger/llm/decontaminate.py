@@ -9,7 +9,6 @@ words of a window at the right distance.  Only there is the text itself compared
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,21 +33,25 @@ def _rarest_pairs(words: np.ndarray, often: np.ndarray, window: int) -> set[tupl
     return pairs
 
 
-def _compare(document: np.ndarray, item: np.ndarray, start: int, window: int, slack: int) -> tuple[list[tuple[int, int]], bool]:
+def _runs(same: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Start and stop of every run of at least ``size`` true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], same.astype(np.int8), [0]])))
+    return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a >= size]
+
+
+def _compare(document: np.ndarray, item: np.ndarray, starts: range, window: int, slack: int) -> tuple[list[tuple[int, int]], bool]:
     """Stretches of the document that hold whole windows of the item when it
-    begins at word ``start``; and whether some window has all its words within
-    ``slack`` words of their places, in any order."""
+    begins at one of the words ``starts``; and whether for one of them some window has
+    each of its words within ``slack`` words of its place."""
     size = min(window, len(item))
-    low, high = max(0, -start), min(len(item), len(document) - start)
-    same = np.zeros(len(item) + 2, dtype=np.int8)
-    if low < high:
-        same[low + 1 : high + 1] = document[start + low : start + high] == item[low:high]
-    edges = np.flatnonzero(np.diff(same))
-    runs = [(start + int(a), start + int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a >= size]
-    near = slack > 0 and any(
-        not Counter(item[i : i + size].tolist()) - Counter(document[max(0, start + i - slack) : max(0, start + i + size + slack)].tolist())
-        for i in range(len(item) - size + 1)
-    )
+    first = starts.start - slack
+    same = np.zeros((len(starts) + 2 * slack, len(item)), dtype=bool)
+    for row, start in enumerate(range(first, starts.stop + slack)):
+        low, high = max(0, -start), min(len(item), len(document) - start)
+        if low < high:
+            same[row, low:high] = document[start + low : start + high] == item[low:high]
+    runs = [(first + row + a, first + row + b) for row in range(len(same)) for a, b in _runs(same[row], size)]
+    near = slack > 0 and any(_runs(same[row : row + 2 * slack + 1].any(axis=0), size) for row in range(len(starts)))
     return runs, bool(runs) or near
 
 
@@ -57,8 +60,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z read
     as a-z.  A phrase match is ``window`` consecutive words of an item, or all words of
-    a shorter one, in a row.  With ``slack``, items are also reported whose
-    window has all its words within that many words of their places.  Returns one
+    a shorter one, in a row.  With ``slack``, items are also reported of which a
+    window has each of its words within that many words of its place.  Returns one
     row per document: doc_id, n_words, n_hit (words inside phrase matches),
     phrase_items and near_items (arrays of item ids as text, each id once).  Null and empty
     texts and items have no words; a row with a null doc_id matches nothing.
@@ -137,9 +140,10 @@ def _find(docs: DataFrame, items: list[tuple[str, np.ndarray]], window: int, sla
     postings = postings.select("doc_id", F.col("p.terms").alias("term"), F.col("p.positions").alias("position"))
     places_of = spark.createDataFrame([(number_of[t], n, i) for t, n, i in anchors], "term int, item int, place int")
     windows = spark.createDataFrame(pairs, "item int, pairs array<struct<i: int, j: int>>")
-    # Starts that differ by the slack at most share one of two neighbouring cells.
+    # Two words may be off by the slack in opposite directions.  Starts that differ by no more share one of two neighbouring cells.
+    width = 2 * slack + 1
     start = F.col("position") - F.col("place")
-    cells = F.array_distinct(F.array(F.floor(start / (slack + 1)), F.floor((start + slack) / (slack + 1))))
+    cells = F.array_distinct(F.array(F.floor(start / width), F.floor((start + width - 1) / width)))
     shifted = postings.join(F.broadcast(places_of), "term").select("doc_id", "item", "place", F.explode(cells).alias("cell"))
     lists = shifted.groupBy("doc_id", "item", "cell").agg(F.collect_set("place").alias("places"))
     both = F.exists("pairs", lambda p: F.array_contains("places", p["i"]) & F.array_contains("places", p["j"]))
@@ -155,12 +159,12 @@ def _find(docs: DataFrame, items: list[tuple[str, np.ndarray]], window: int, sla
                 hit, phrases, near = np.zeros(len(document), dtype=bool), set(), set()
                 for m in meets:
                     name, item = words_of.value[m["item"]]
-                    for begin in range((m["cell"] - (slack > 0)) * (slack + 1), (m["cell"] + 1) * (slack + 1)):
-                        runs, close = _compare(document, item, begin, window, slack)
-                        for a, b in runs:
-                            hit[a:b] = True
-                        phrases |= {name} if runs else set()
-                        near |= {name} if close else set()
+                    starts = range((m["cell"] - 1) * width + 1 - slack, (m["cell"] + 1) * width + slack)
+                    runs, close = _compare(document, item, starts, window, slack)
+                    for a, b in runs:
+                        hit[a:b] = True
+                    phrases |= {name} if runs else set()
+                    near |= {name} if close else set()
                 rows.append({"doc_id": doc_id, "hit_words": np.flatnonzero(hit).tolist(), "phrase_items": sorted(phrases), "near_items": sorted(near - phrases)})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("doc_id", batch.schema.field(0).type), ("hit_words", pa.list_(pa.int32())), ("phrase_items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string())),

@@ -26,6 +26,8 @@ from .frames import fold
 
 #: Texts with more tokens than this don't fit a training sequence.
 SEQUENCE_TOKENS = 1024
+#: Words by which those of a benchmark passage may be off their places in a near match.
+NEAR_SLACK = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,11 +104,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark items of which each document holds at least ten words in a row."""
-    found = decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    """Benchmark items of which each document holds at least ten words in a row;
+    and in ``near_items`` those of which it holds ten words near their places only."""
+    found = decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10, slack=NEAR_SLACK)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("phrase_items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("phrase_items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_sort("near_items").alias("near_items"),
     )
 
 

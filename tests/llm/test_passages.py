@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from loadledger.llm.decontaminate import find_passages
 from loadledger.llm.line_dedup import deduplicate_lines, normalised, within_edits
@@ -57,6 +58,30 @@ def test_near_matches_allow_inserted_words(spark):
     assert {(r.doc_id, *r.phrase_items, *(f"near {i}" for i in r.near_items)) for r in got} == {(1, "x"), (2, "near x"), (3,)}
 
 
+@pytest.mark.parametrize("slack", [1, 2])
+def test_near_matches_with_swapped_words_match_a_scan(spark, slack):
+    rng = random.Random(12)
+    items = [(str(n), prose(rng, size).split()) for n, size in enumerate((10, 10, 14, 6))]
+    docs = []
+    for _, item in items:
+        for before in range(8):
+            for at in range(0, len(item) - 2, 2):
+                words = list(item)
+                words[at], words[at + 1 + before % 2] = words[at + 1 + before % 2], words[at]
+                docs.append((len(docs), [*prose(rng, before).split(), *words, "end"]))
+
+    def near(words, item):
+        size = min(10, len(item))
+        placed = [[item[j] in words[max(0, s + j - slack) : max(0, s + j + slack + 1)] for j in range(len(item))] for s in range(-len(item), len(words))]
+        return any(all(p[i : i + size]) for p in placed for i in range(len(item) - size + 1))
+
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id string, text string")
+    got = find_passages(frame(spark, [(i, " ".join(words)) for i, words in docs]), table, slack=slack).collect()
+    expected = {(i, name) for i, words in docs for name, item in items if near(words, item)}
+    assert {(r.doc_id, name) for r in got for name in r.near_items + r.phrase_items} == expected
+    assert len(expected) >= len(docs) / 2
+
+
 def test_no_items_and_no_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {(r.doc_id, r.n_words, r.n_hit) for r in find_passages(frame(spark, [(1, "a b"), (2, None)]), none).collect()} == {(1, 2, 0), (2, 0, 0)}
