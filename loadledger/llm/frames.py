@@ -50,6 +50,21 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
+def sample_of_each(rows: DataFrame, key: str, group: str, limit: int, least: int) -> DataFrame:
+    """About ``limit`` of the rows, chosen by a hash of their key, with the
+    same number from every group; what small groups leave over goes to the larger ones.
+    No group gives fewer than about ``least`` rows, or all it has."""
+    sizes = sorted((r["n"], r[group]) for r in rows.groupBy(group).agg(F.count("*").alias("n")).collect())
+    shares, left = [], limit
+    for done, (n, name) in enumerate(sizes):
+        quota = max(least, left / (len(sizes) - done))
+        shares.append((name, int(min(1.0, quota / n) * (1 << 40))))
+        left -= min(n, quota)
+    share = rows.sparkSession.createDataFrame(shares, f"{group} string, _share long")
+    chosen = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) < F.col("_share")
+    return rows.join(F.broadcast(share), group).filter(chosen).select(*rows.columns)
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int) -> DataFrame:
     """The rows whose key is among ``ids`` (distinct).  A short list is
     broadcast, which leaves the rows, texts included, where they are."""
@@ -104,5 +119,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 __all__ = [
     "attach", "bounded_sample", "connected_components", "fold", "keep_ids", "materialize", "materialize_table",
-    "prepare_workers",
+    "prepare_workers", "sample_of_each",
 ]

@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .byte_bpe import load_ranks
-from .frames import bounded_sample, prepare_workers
+from .frames import prepare_workers, sample_of_each
 
 #: Documents, and distinct words of each language, used for fitting.
 TRAINING_ROWS = 6000
 TRAINING_WORDS = 8000
+#: Documents taken of every language, however many there are.
+LEAST_ROWS = 50
 #: Longer pieces are not used, and longer words are scored in stretches, so that no probability underflows.
 PIECE_BYTES = 8
 STRETCH_BYTES = 24
@@ -196,7 +198,8 @@ def fit(counts: dict[str, Counter[bytes]], vocabulary: Iterable[bytes], rounds:
 
 def train(docs: DataFrame, vocabulary_path: str, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on about ``max_rows`` documents with a text and a language in
-    ``lang``, taking each language's commonest words."""
+    ``lang``, as many of each language as there are, taking its commonest words.
+    Rare languages are learned from all their documents."""
     prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +214,7 @@ def train(docs: DataFrame, vocabulary_path: str, max_rows: int = TRAINING_ROWS)
         )
 
     known = docs.select("doc_id", "text", "lang").dropna()
-    sample = bounded_sample(known.select("doc_id", "text", "lang"), "doc_id", max_rows).select("text", "lang")
+    sample = sample_of_each(known, "doc_id", "lang", max_rows, LEAST_ROWS).select("text", "lang")
     counted = sample.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     counts: dict[str, Counter[bytes]] = {}
