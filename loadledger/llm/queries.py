@@ -1,5 +1,5 @@
 """The corpus operators applied to the tables of a folder: documents,
-benchmark and labels.  Each job takes (spark, folder) and returns a DataFrame.
+benchmark, embeddings and labels.  Each job takes (spark, folder) and returns a DataFrame.
 Vocabulary files are read from the folder in TOKENIZER_DIR."""
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from . import (
     decontaminate,
     exact_dedup,
     language,
+    lattice_lm,
     line_dedup,
     near_dedup,
     quality,
     repeats,
+    source_audit,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from .frames import fold
 
@@ -124,3 +127,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
     return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with what each code and each label loses."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a subword model learned outside one seventh of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7) == 2
+    model = lattice_lm.train(docs.filter(~held_out), vocabulary("piece_bpe_32k.model"))
+    return lattice_lm.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that set each apart."""
+    return source_audit.audit(_table(spark, folder, "documents"))
