@@ -10,6 +10,7 @@ unseen ones still get the probability of their pieces.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,8 @@ FIT_ROUNDS = 2
 #: Words making up at least this share of the training tokens are scored in each
 #: task from a broadcast table, which thus has at most 500,000 rows.  Only the others are shuffled.
 FREQUENT_SHARE = 2e-6
-_LATTICE_WORDS = 20_000  # words whose lattices are built at once
+_LATTICE_WORDS = 5_000  # words whose lattices are built at once
+_WIDE = 16  # arcs at one depth from which arrays pay
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _FLAG_BITS = 21
@@ -89,41 +91,60 @@ class Lattice:
         offsets = np.frombuffer(spelled.buffers()[1], np.int64)[: len(spelled) + 1]
         data = np.frombuffer(spelled.buffers()[2], np.uint8)[: offsets[-1]]
         word = np.repeat(np.arange(len(spelled)), np.diff(offsets))
+        left = offsets[1:][word] - np.arange(len(data))  # bytes to the end of the word
         hashes = self._hashes(data)
         powers = self._powers()
         starts, ends, pieces = [], [], []
+        begin = np.arange(len(data))
         for n in self.lengths:
-            if n > len(data):
-                break
-            # A blank only starts a piece, so no piece reaches into the next word.
-            keys = hashes[n:] - hashes[:-n] * powers[n]
+            begin = begin[left[begin] >= n]
+            keys = hashes[begin + n] - hashes[begin] * powers[n]
             maybe = np.flatnonzero(self._flags[keys >> np.uint64(64 - _FLAG_BITS)])
-            at = np.minimum(np.searchsorted(self._keys, keys[maybe]), len(self._keys) - 1)
-            hit = self._keys[at] == keys[maybe]
-            start = maybe[hit]
+            keys = keys[maybe]
+            at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+            hit = self._keys[at] == keys
+            start = begin[maybe[hit]]
             starts.append(start + word[start])
             ends.append(start + n + word[start])
             pieces.append(self._order[at[hit]])
         start, end, piece = map(np.concatenate, (starts, ends, pieces))
         first = offsets[:-1] + np.arange(len(spelled))
         depth = end - np.repeat(first, np.diff(offsets) + 1)[end]
-        order = np.lexsort((end, depth))
+        order = np.argsort(depth * (len(data) + len(spelled)) + end)
         return start[order], end[order], piece[order], depth[order], first, first + np.diff(offsets)
 
+    def _add_paths(self, total: np.ndarray, source: np.ndarray, target: np.ndarray, piece: np.ndarray, depth: np.ndarray) -> None:
+        """Carry the log totals of nodes over their arcs, one depth after the other:
+        each target gets the log of the added probabilities of all its arcs."""
+        logs = self.weights[piece]
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(depth)) + 1, [len(depth)]])
+        wide = np.flatnonzero(np.diff(bounds) >= _WIDE)
+        first, last = (wide[0], wide[-1] + 1) if len(wide) else (len(bounds) - 1,) * 2
+        # Where only a few long words are left, plain numbers are faster than arrays.
+        self._add_single(total, *(x[: bounds[first]] for x in (source, target, logs)))
+        for lo, hi in zip(bounds[first:last], bounds[first + 1 : last + 1], strict=True):
+            nodes, values = target[lo:hi], total[source[lo:hi]] + logs[lo:hi]
+            change = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
+            most = np.maximum.reduceat(values, change)
+            rest = np.exp(values - np.repeat(most, np.diff(np.append(change, len(nodes)))))
+            total[nodes[change]] = most + np.log(np.add.reduceat(rest, change))
+        self._add_single(total, *(x[bounds[last] :] for x in (source, target, logs)))
+
     @staticmethod
-    def _add_paths(total: np.ndarray, nodes: np.ndarray, logs: np.ndarray) -> None:
-        """Set the total of each node to the log of its arcs' added probabilities; equal nodes are neighbours."""
-        change = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
-        most = np.maximum.reduceat(logs, change)
-        rest = np.exp(logs - np.repeat(most, np.diff(np.append(change, len(nodes)))))
-        total[nodes[change]] = most + np.log(np.add.reduceat(rest, change))
+    def _add_single(total: np.ndarray, source: np.ndarray, target: np.ndarray, logs: np.ndarray) -> None:
+        if not len(source):
+            return
+        known = total.tolist()
+        for s, t, log in zip(source.tolist(), target.tolist(), logs.tolist(), strict=True):
+            value, so_far = known[s] + log, known[t]
+            known[t] = max(value, so_far) + math.log1p(math.exp(-abs(value - so_far))) if so_far > -math.inf else value
+        total[:] = known
 
     def _forward(self, words: pa.Array) -> tuple[np.ndarray, ...]:
         start, end, piece, depth, first, last = arcs = self._arcs(words)
         total = np.full(last[-1] + 1, -np.inf)
         total[first] = 0.0
-        for lo, hi in _levels(depth):
-            self._add_paths(total, end[lo:hi], total[start[lo:hi]] + self.weights[piece[lo:hi]])
+        self._add_paths(total, start, end, piece, depth)
         return total, *arcs
 
     def log_probability(self, words: pa.Array) -> np.ndarray:
@@ -144,19 +165,13 @@ class Lattice:
             after[last] = 0.0
             # Backwards: all arcs that leave nodes at one depth, deepest first.
             depth = start - np.repeat(first, last - first + 1)[start]
-            order = np.lexsort((start, -depth))
+            order = np.argsort(start - depth * len(total))
             start, end, piece = start[order], end[order], piece[order]
-            for lo, hi in _levels(depth[order]):
-                self._add_paths(after, start[lo:hi], after[end[lo:hi]] + self.weights[piece[lo:hi]])
+            self._add_paths(after, end, start, piece, depth[order])
             counts += sums(piece, np.exp(total[start] + self.weights[piece] + after[end] - whole[start]), len(counts))
         return counts
 
 
-def _levels(depth: np.ndarray) -> Iterator[tuple[int, int]]:
-    bounds = [0, *(np.flatnonzero(np.diff(depth)) + 1), len(depth)]
-    return zip(bounds[:-1], bounds[1:], strict=True)
-
-
 @dataclass
 class Model:
     """Word counts of the training texts (word, n) and what follows from them."""
