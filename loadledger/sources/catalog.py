@@ -16,10 +16,14 @@ def publish_summary(summary: DataFrame, name: str, path: str, scope: Sequence[st
     name.  The name reads the written folder, so every query of it sees the
     same snapshot.  The columns are those of ``scope``, if any, and the six of a
     summary.  Returns the published table."""
-    spark = summary.sparkSession
-    published = summary.select(*scope, *SUMMARY_COLUMNS)
-    published.write.mode("overwrite").parquet(path)
-    spark.read.schema(published.schema).parquet(path).createOrReplaceTempView(name)
+    return publish_table(summary.select(*scope, *SUMMARY_COLUMNS), name, path)
+
+
+def publish_table(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """As :func:`publish_summary`, for rows with any columns."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(path)
+    spark.read.schema(rows.schema).parquet(path).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from loadledger.schema import (
     LIFECYCLE_SCHEMA,
@@ -31,6 +32,9 @@ CSV_NULL = "\\N"
 _LIKE_CSV_NULL = r"\A\\+N\z"
 _ESCAPED_CSV_NULL = r"\A\\{2,}N\z"
 
+#: Column for the text of records that can't be read.
+UNREADABLE = "unreadable"
+
 FORMATS = ("parquet", "json", "csv")
 
 
@@ -59,7 +63,7 @@ def _text_options(fmt: str) -> dict[str, str]:
 
 def _change_texts(log: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
     """Change the values of text columns that match a pattern."""
-    texts = [f.name for f in log.schema if f.dataType == T.StringType()]
+    texts = [f.name for f in log.schema if f.dataType == T.StringType() and f.name != UNREADABLE]
     return log.withColumns({c: F.when(F.col(c).rlike(pattern), change(F.col(c))).otherwise(F.col(c)) for c in texts})
 
 
@@ -71,10 +75,27 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.schema(STATEMENT_LOG_SCHEMA)
     if fmt == "parquet":
         return reader.parquet(path)
-    log = reader.options(**_text_options(fmt)).format(fmt).load(path)
-    if fmt == "csv":
-        log = _change_texts(log, _ESCAPED_CSV_NULL, lambda text: F.substr(text, F.lit(2)))
-    return log
+    return _unescaped(reader.options(**_text_options(fmt)).format(fmt).load(path), fmt)
+
+
+def _unescaped(log: DataFrame, fmt: str) -> DataFrame:
+    if fmt != "csv":
+        return log
+    return _change_texts(log, _ESCAPED_CSV_NULL, lambda text: F.substr(text, F.lit(2)))
+
+
+def stream_log_files(reader: DataStreamReader, path: str, fmt: str = "parquet") -> DataFrame:
+    """Statement log files arriving in a folder, with the declared ten columns.
+    Text formats get an eleventh, ``unreadable``: the text of a record that can't
+    be read in full, else NULL.  One such record doesn't stop the stream."""
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown log format {fmt!r}; expected one of {FORMATS}")
+    if fmt == "parquet":
+        return reader.schema(STATEMENT_LOG_SCHEMA).parquet(path)
+    options = {**_text_options(fmt), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
+    schema = T.StructType([*STATEMENT_LOG_SCHEMA.fields, T.StructField(UNREADABLE, T.StringType())])
+    log = reader.schema(schema).options(**options).format(fmt).load(path)
+    return _unescaped(log, fmt)
 
 
 def write_log(log: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> None:

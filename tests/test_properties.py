@@ -6,6 +6,8 @@ Rows are generated for the test; texts are made up.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -74,7 +76,7 @@ def sequential_model(rows, cap):
             else:
                 table[w] = [0] * 5
                 admitted += 1
-        dur = 0 if r[8] is None or r[9] is None else int((r[9] - r[8]).total_seconds() * 1_000_000)
+        dur = 0 if r[8] is None or r[9] is None else (r[9] - r[8]) // dt.timedelta(microseconds=1)
         add = [1, r[5] or 0, r[6] or 0, (r[7] or 0) if r[4] == "OK" else 0, dur]
         table[w] = [a + b for a, b in zip(table[w], add)]
     return {k: tuple(v) for k, v in table.items()}
