@@ -10,6 +10,8 @@ every interval of its bin.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,12 +27,16 @@ def search_steps(entries: str) -> Column:
     return F.length(F.bin(F.size(entries)))
 
 
-def entry_at_or_before(entries: str, key: str, value: Column, steps: str) -> Column:
+def entry_at_or_before(
+    entries: str, key: str, value: Column, steps: str, fits: Callable[[Column], Column] | None = None
+) -> Column:
     """The entry of the sorted array ``entries`` with the greatest ``key`` at
-    or below ``value``, NULL if every key is above it.
+    or below ``value``, NULL if every key is above it or the entry doesn't pass
+    ``fits``.
 
     A binary search of ``steps`` halvings (see :func:`search_steps`) that
-    keeps lo <= answer <= hi, where positions are 1-based and 0 means none.
+    keeps lo <= answer <= hi, where positions are 1-based and 0 means none.  Its
+    last step takes the entry, so the search stands in a plan once.
     """
     n = F.size(entries)
 
@@ -45,12 +51,16 @@ def entry_at_or_before(entries: str, key: str, value: Column, steps: str) -> Col
             )
         )
 
+    def take(found: Column, position: Column) -> Column:
+        entry = F.element_at(entries, F.greatest(position, F.lit(1)))
+        return F.when(found & fits(entry), entry) if fits else F.when(found, entry)
+
     searched = F.aggregate(
         F.sequence(F.lit(1), F.col(steps)),
         F.struct(F.lit(0).alias("lo"), n.alias("hi")),
         halve,
-    )["lo"]
+        lambda acc: take(acc["lo"] >= 1, acc["lo"]),
+    )
     # Most bins hold a single entry; they need no search.
-    single = F.when(F.element_at(entries, 1)[key] <= value, F.lit(1)).otherwise(F.lit(0))
-    pos = F.when(n == 1, single).otherwise(searched)
-    return F.when(pos >= 1, F.element_at(entries, F.greatest(pos, F.lit(1))))
+    single = take(F.element_at(entries, 1)[key] <= value, F.lit(1))
+    return F.when(n == 1, single).otherwise(searched)

@@ -142,8 +142,7 @@ def _found_epoch(seq: str = "seq") -> F.Column:
     """The (load_seq, end_seq, epoch) of the joined bin that holds the event,
     NULL when the event falls between epochs or before the first."""
     s = F.col(seq)
-    found = entry_at_or_before("_epochs", "load_seq", s, "_steps")
-    return F.when(found["end_seq"].isNull() | (s < found["end_seq"]), found)
+    return entry_at_or_before("_epochs", "load_seq", s, "_steps", lambda epoch: epoch["end_seq"].isNull() | (s < epoch["end_seq"]))
 
 
 def _lookup_sides(bounds: DataFrame, bounds_rows: int | None) -> tuple[DataFrame, DataFrame]:
@@ -177,10 +176,10 @@ def assign_epochs(
     """
     servers, bins = _lookup_sides(bounds, bounds_rows)
     binned = events.join(servers, on="instance_id", how="inner").withColumn("_bin", _event_bin())
-    found = (
-        binned.join(bins, on=["instance_id", "_bin"], how="inner")
-        .withColumn("_found", _found_epoch())
-        .where(F.col("_found").isNotNull())
+    # Exploding the epoch, if there is one, searches once for an event; the
+    # optimizer would copy a column of its own into the filter and every output.
+    found = binned.join(bins, on=["instance_id", "_bin"], how="inner").select(
+        *events.columns, F.explode(F.array_compact(F.array(_found_epoch()))).alias("_found")
     )
     kept = [F.col(c) for c in events.columns] + [F.col("_found")["epoch"].alias("epoch")]
     if keep_bounds:

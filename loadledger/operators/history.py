@@ -21,10 +21,23 @@ from loadledger.operators.summary import admit_workloads, workload_totals
 from loadledger.schema import COUNTERS, DEFAULT_CAP, MEASURES, OVERFLOW, RESERVED, UNSPECIFIED
 from loadledger.session import materialize, materialize_table
 
-# Width, in seq values, of the ranges a running total is split into.  A hot
-# summary row (overflow, unspecified, a dominant workload) is then summed by
-# many tasks, one per range, instead of one task holding all its statements.
+# A running total is split into ranges of seq values, so that a hot summary row
+# (overflow, unspecified, a dominant workload) is summed by many tasks instead of
+# one holding all its statements.  Ranges start this wide ...
 RUNNING_RANGE_WIDTH = 1 << 16
+# ... and are cut until each holds about this many completions, however many
+# servers share the seq values.
+RUNNING_RANGE_ROWS = 1 << 18
+
+
+def _with_ranges(charged: DataFrame, width: int, rows: int) -> DataFrame:
+    """Add ``_range``, the seq at which the completion's range starts."""
+    wide = charged.withColumn("_wide", F.expr(f"seq div {int(width)}"))
+    counts = wide.groupBy("_wide").agg(F.count(F.lit(1)).alias("n"))
+    step = F.greatest(F.floor(F.lit(width) / F.ceil(F.col("n") / rows)).cast("bigint"), F.lit(1).cast("bigint"))
+    steps = materialize(counts.select("_wide", step.alias("_step")))
+    start = F.expr(f"_wide * {int(width)} + ((seq - _wide * {int(width)}) div _step) * _step")
+    return wide.join(broadcast_if_small(steps), "_wide").withColumn("_range", start).drop("_wide", "_step")
 
 
 def charge_completions(
@@ -53,6 +66,7 @@ def running_totals(
     scope: Sequence[str] | None = None,
     order: Sequence[str] = ("seq", "instance_id"),
     range_width: int = RUNNING_RANGE_WIDTH,
+    range_rows: int = RUNNING_RANGE_ROWS,
 ) -> DataFrame:
     """For each charged completion, its summary row's five counters just after
     it, ordered by ``order`` within (scope, row).
@@ -63,7 +77,7 @@ def running_totals(
     """
     scope = list(scope or [])
     keys = [*scope, "workload"]
-    c = charged.withColumn("_range", F.expr(f"seq div {int(range_width)}"))
+    c = _with_ranges(charged, range_width, range_rows)
     per_range = c.groupBy(*keys, "_range").agg(
         F.count(F.lit(1)).alias("_r_count"), *[F.sum(m).alias(f"_r_{m}") for m in MEASURES]
     )

@@ -24,10 +24,19 @@ from loadledger.functions.measures import checked_sum
 from loadledger.operators.joins import GLOBAL_KEY, join_null_safe, with_scope_key
 from loadledger.operators.summary import admit_workloads, reserved_seed_rows, workload_totals
 from loadledger.schema import COUNTERS, DEFAULT_CAP, OVERFLOW, RESERVED, UNSPECIFIED
-from loadledger.session import list_subfolders, path_exists
+from loadledger.session import delete_own_folder, list_subfolders, path_exists
 
 VERSION_PREFIX = "version="
 
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("workload", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in COUNTERS]
+    + [T.StructField("first_seq", T.LongType())]
+)
+_CHANGES_SCHEMA = T.StructType([*TOTALS_SCHEMA.fields, T.StructField("batch", T.LongType())])
+#: Every so many batches the totals of all names are written, not only of those that changed.
+FULL_EVERY = 50
+
 
 def snapshot_schema(scope_fields: Sequence[T.StructField] = ()) -> T.StructType:
     return T.StructType(
@@ -116,14 +125,12 @@ def snapshot_path(root: str, version: int) -> str:
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write finished (it left a _SUCCESS file)."""
-    out = []
-    for name in list_subfolders(spark, root):
-        if name.startswith(VERSION_PREFIX) and path_exists(
-            spark, f"{root.rstrip('/')}/{name}/_SUCCESS"
-        ):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    """Versions under ``root`` whose write finished.  They are written one after
+    the other, so only the newest can lack the _SUCCESS file of a finished write."""
+    names = [n for n in list_subfolders(spark, root) if n.startswith(VERSION_PREFIX)]
+    if names and not path_exists(spark, f"{root.rstrip('/')}/{names[-1]}/_SUCCESS"):
+        names.pop()
+    return [int(n[len(VERSION_PREFIX):]) for n in names]
 
 
 def read_snapshot(
@@ -140,6 +147,47 @@ def write_snapshot(snapshot: DataFrame, root: str, version: int) -> None:
     snapshot.write.mode("overwrite").parquet(snapshot_path(root, version))
 
 
+class OwnVersions:
+    """The versions that one run has written under a root, so that it can delete
+    those it no longer needs.  Versions of earlier runs stay."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._written = spark, root, set()
+
+    def wrote(self, version: int, oldest_needed: int) -> None:
+        """Note a finished version and delete this run's versions below ``oldest_needed``."""
+        self._written.add(version)
+        for old in [v for v in self._written if v < oldest_needed]:
+            delete_own_folder(self._spark, snapshot_path(self._root, old))
+            self._written.discard(old)
+
+
+def write_changed_totals(changed: DataFrame, root: str, version: int) -> int:
+    """Write the current totals of the names that changed as ``version``.  Every
+    ``FULL_EVERY``-th version holds all names instead, so that a reader needs only
+    the versions since then.  Returns the oldest version that a reader needs."""
+    batch = F.lit(version).cast("bigint").alias("batch")
+    rows = changed.select(*TOTALS_SCHEMA.fieldNames(), batch)
+    if version % FULL_EVERY == 0:
+        rows = _latest_totals(changed.sparkSession, root, rows, before=version).select("*", batch)
+    write_snapshot(rows, root, version)
+    return version - version % FULL_EVERY
+
+
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The latest totals of every name written by :func:`write_changed_totals`."""
+    return _latest_totals(spark, root, spark.createDataFrame([], _CHANGES_SCHEMA))
+
+
+def _latest_totals(spark: SparkSession, root: str, newest: DataFrame, before: int | None = None) -> DataFrame:
+    versions = [v for v in complete_versions(spark, root) if before is None or v < before]
+    full = max((v for v in versions if v % FULL_EVERY == 0), default=0)
+    paths = [snapshot_path(root, v) for v in versions if v >= full]
+    rows = spark.read.schema(_CHANGES_SCHEMA).parquet(*paths).unionByName(newest) if paths else newest
+    latest = rows.groupBy("workload").agg(F.max_by(F.struct(*COUNTERS, "first_seq"), "batch").alias("t"))
+    return latest.select("workload", "t.*")
+
+
 def absorb_version(
     facts: DataFrame,
     root: str,

@@ -118,3 +118,10 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has written in this run.  Paths
+    that come from arguments, settings or data are not for this function."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
