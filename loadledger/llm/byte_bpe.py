@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate, chain
 
 import numpy as np
@@ -25,7 +26,8 @@ from .frames import prepare_workers
 from .pretokens import split
 
 #: Encoded pre-tokens that a Python worker remembers before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_BYTES = 64 << 20
+_ENTRY_BYTES = 250  # what an entry takes besides its text and ids
 #: Characters of new pre-tokens that share one queue; a longer pre-token has its own.
 TOGETHER_BYTES = 100_000
 _WORD_BITS = 256  # ranks in one word of the bitmap
@@ -132,6 +134,7 @@ class _Encoded(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.size = 0
 
     def encode_all(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of texts given as pre-tokens; those not met before are encoded together."""
@@ -147,12 +150,14 @@ class _Encoded(dict):
                 self[pretoken] = np.array(ids, dtype=np.int32).tobytes()
             first = last
         packed = [b"".join(map(self.__getitem__, pretokens)) for pretokens in texts]
-        if len(self) >= CACHE_ENTRIES:
+        for pretoken in new:
+            if len(pretoken) >= 64:
+                del self[pretoken]
+            else:
+                self.size += _ENTRY_BYTES + len(pretoken) + len(self[pretoken])
+        if self.size > CACHE_BYTES:
             self.clear()
-        else:
-            for pretoken in new:
-                if len(pretoken) >= 64:
-                    del self[pretoken]
+            self.size = 0
         return packed
 
 
@@ -181,6 +186,20 @@ def _with_column(df: DataFrame, name: str, kind: T.DataType, make: Callable[[pa.
     return df.withColumn(name, column(inputs))
 
 
+def _ids(ranks_path: str, texts: pa.Array) -> pa.Array:
+    known, _ = _vocabulary(ranks_path)
+    packed = known.encode_all([split(t) if t else [] for t in texts.to_pylist()])
+    offsets = np.fromiter(accumulate((len(p) // 4 for p in packed), initial=0), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
+def _bytes(ranks_path: str, arrays: pa.Array) -> pa.Array:
+    _, tokens = _vocabulary(ranks_path)
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(arrays), 0).to_numpy()]).astype(np.int32)
+    pieces = pa.ListArray.from_arrays(pa.array(ends), tokens.take(arrays.flatten()), mask=arrays.is_null())
+    return pc.binary_join(pieces, b"")
+
+
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each whole text as an array column ``ids``.
 
@@ -188,13 +207,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     empty array.  Other columns stay; one named like ``ids`` is replaced.
     """
 
-    def encoded(texts: pa.Array) -> pa.Array:
-        known, _ = _vocabulary(ranks_path)
-        packed = known.encode_all([split(t) if t else [] for t in texts.to_pylist()])
-        offsets = np.fromiter(accumulate((len(p) // 4 for p in packed), initial=0), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
-
-    return _with_column(docs, ids, T.ArrayType(T.IntegerType()), encoded, text)
+    return _with_column(docs, ids, T.ArrayType(T.IntegerType()), partial(_ids, ranks_path), text)
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -202,10 +215,17 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "d
     ``decoded``.  A null array gives null, as does one with a null or unused id; an
     id beyond the vocabulary fails."""
 
-    def bytes_of(arrays: pa.Array) -> pa.Array:
-        _, tokens = _vocabulary(ranks_path)
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(arrays), 0).to_numpy()]).astype(np.int32)
-        pieces = pa.ListArray.from_arrays(pa.array(ends), tokens.take(arrays.flatten()), mask=arrays.is_null())
-        return pc.binary_join(pieces, b"")
+    return _with_column(docs, decoded, T.BinaryType(), partial(_bytes, ranks_path), ids)
+
+
+def encode_and_check(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``coded``, a struct of the text's token ``ids`` as by :func:`encode` and
+    ``round_trip``, whether they decode to the text.  One Python step does both."""
+
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = _ids(ranks_path, texts)
+        same = pc.equal(_bytes(ranks_path, ids), pc.fill_null(texts, "").cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
-    return _with_column(docs, decoded, T.BinaryType(), bytes_of, ids)
+    kind = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
+    return _with_column(docs, "coded", kind, coded, "text")

@@ -47,7 +47,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most about ``limit`` of the rows, chosen by a hash of their key, so
     that a training set has the same size and members on every run."""
     share = min(1.0, limit / max(1, rows.count()))
-    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) < int(share * (1 << 40)))
 
 
 def sample_of_each(rows: DataFrame, key: str, group: str, limit: int, least: int) -> DataFrame:

@@ -12,12 +12,12 @@ remembers the words that it has scored.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ STRETCH_BYTES = 24
 #: Scored tokens that a Python worker remembers before it starts afresh.
 CACHE_ENTRIES = 400_000
 
-_letters = re.compile(r"[^\W\d_]+").findall
+_letters = regex.compile(r"\p{L}+").findall
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SLOT_BITS = 18
 _BLOCK = 4096  # words scored at once
@@ -144,7 +144,7 @@ class LanguageModel:
 
     def classify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its share of the total
-        probability; ``und`` and 0 for a text without letters."""
+        probability; ``und`` and 0 for a text without letters, or if the model knows no language."""
         split = [(text or "").split() for text in texts]
         met = set().union(*split)
         new = [t for t in met if t not in self._known]
@@ -155,7 +155,7 @@ class LanguageModel:
         for tokens in split:
             rows = np.fromiter(map(self._known.__getitem__, tokens), dtype=np.int64, count=len(tokens))
             total = self._values[rows].sum(axis=0)
-            if not total[-1]:
+            if not total[-1] or not self.languages:
                 names.append("und")
                 scores.append(0.0)
                 continue
@@ -199,7 +199,8 @@ def fit(counts: dict[str, Counter[bytes]], vocabulary: Iterable[bytes], rounds:
 def train(docs: DataFrame, vocabulary_path: str, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on about ``max_rows`` documents with a text and a language in
     ``lang``, as many of each language as there are, taking its commonest words.
-    Rare languages are learned from all their documents."""
+    Rare languages are learned from all their documents.  Without any such document
+    the model knows no language."""
     prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +221,6 @@ def train(docs: DataFrame, vocabulary_path: str, max_rows: int = TRAINING_ROWS)
     counts: dict[str, Counter[bytes]] = {}
     for row in counted.withColumn("rank", rank).filter(F.col("rank") <= TRAINING_WORDS).collect():
         counts.setdefault(row["lang"], Counter())[bytes(row["word"])] = row["n"]
-    if not counts:
-        raise ValueError("no documents with a known language to train on")
     return fit(counts, load_ranks(vocabulary_path))
 
 

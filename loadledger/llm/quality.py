@@ -23,9 +23,9 @@ from .words import BLANK_SEPARATED, located_words
 #: Documents scored below this are bad.
 LEAST_QUALITY = 0.7
 PASSAGE_BYTES = 1000
-#: Labelled documents used for training; those of more passages are left out of it.
+#: Labelled documents used for training, and about how many characters they may have together.
 TRAINING_ROWS = 5000
-TRAINING_PASSAGES = 256
+TRAINING_CHARS = 40_000_000
 #: Distances in words at which repetition is measured.
 _LAGS = (1, 2, 3, 4, 6, 8)
 
@@ -125,12 +125,14 @@ class AttentionModel:
         }
 
 
+SHAPES = {"encode": (FEATURES, 16), "encode_bias": (16,), "content": (16, 8), "gate": (16, 8), "attend": (8,), "score": (16,)}
+
+
 def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 400, decay: float = 1e-4) -> AttentionModel:
     """Train on bags of passages with Adam steps over all of them."""
     rng = np.random.default_rng(0)
     scale = features.std(axis=0) + 0.02
-    shapes = {"encode": (FEATURES, 16), "encode_bias": (16,), "content": (16, 8), "gate": (16, 8), "attend": (8,), "score": (16,)}
-    weights = {k: rng.normal(0, 1 / np.sqrt(shape[0]), shape) for k, shape in shapes.items()}
+    weights = {k: rng.normal(0, 1 / np.sqrt(shape[0]), shape) for k, shape in SHAPES.items()}
     model = AttentionModel(features.mean(axis=0), scale, weights | {"encode_bias": np.zeros(16), "score_bias": np.zeros(())})
     x = (features - model.mean) / scale
     speed = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -146,25 +148,31 @@ def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = TRAINING_ROWS) -> AttentionModel:
-    """Train on about ``max_rows`` labelled documents.
+    """Train on about ``max_rows`` labelled documents, fewer if they are long:
+    their texts have about ``TRAINING_CHARS`` characters together.
 
     ``labels`` has doc_id and the label, 0 or 1; rows without a label or a
-    document are ignored.  Passages, not texts, reach the driver.
+    document are ignored.  The sample doesn't depend on the length of a document.
+    Passages, not texts, reach the driver.  With nothing to learn from, nothing
+    speaks against a text, and all score 1.
     """
     prepare_workers(docs.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("double").alias("y")).dropna().dropDuplicates(["doc_id"])
     sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", max_rows)), "doc_id")
+    n_rows, n_chars = sample.agg(F.count("*"), F.sum(F.length("text"))).first()
+    if (n_chars or 0) > TRAINING_CHARS:
+        fewer = bounded_sample(known, "doc_id", max(1, int(n_rows * TRAINING_CHARS / n_chars)))
+        sample = docs.select("doc_id", "text").join(F.broadcast(fewer), "doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                features, counts = passage_features([text])
-                if counts[0] <= TRAINING_PASSAGES:
-                    yield pa.RecordBatch.from_pydict({"x": [features.tobytes()], "y": [y]})
+                features, _ = passage_features([text])
+                yield pa.RecordBatch.from_pydict({"x": [features.tobytes()], "y": [y]})
 
     rows = sample.select("text", "y").mapInArrow(encode, "x binary, y double").collect()
     if not rows:
-        raise ValueError("no labelled documents to train on")
+        return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), {k: np.zeros(s) for k, s in SHAPES.items()} | {"score_bias": np.array(np.inf)})
     bags = [np.frombuffer(r["x"], dtype=np.float32).reshape(-1, FEATURES) for r in rows]
     return fit(np.concatenate(bags), np.array([len(b) for b in bags]), np.array([r["y"] for r in rows]))
 

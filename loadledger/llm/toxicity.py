@@ -143,7 +143,12 @@ def _counted(sample: DataFrame, candidates) -> DataFrame:
 def _chance(toxic: int, clean: int, share: float) -> float:
     """Chance that at least so many of an entry's documents are toxic when it means nothing."""
     n = toxic + clean
-    return sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(toxic, n + 1))
+
+    def log_chance(k: int) -> float:  # the factors of frequent entries are beyond any float
+        ways = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+        return ways + k * math.log(share) + (n - k) * math.log1p(-share)
+
+    return math.fsum(math.exp(log_chance(k)) for k in range(toxic, n + 1))
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_entries: int = 5000) -> Lexicon:

@@ -1,4 +1,4 @@
-"""Language identification where some languages are rare."""
+"""Language identification: rare languages, texts without letters, and nothing to learn from."""
 
 from __future__ import annotations
 
@@ -19,3 +19,9 @@ def test_a_rare_language_is_learned_from_a_large_table(spark, tmp_path):
     model = train(docs, str(path), max_rows=60)
     assert model.languages == ["common", "rare"]
     assert {r.lang_pred for r in identify(docs.filter("lang = 'rare'"), model).collect()} == {"rare"}
+    odd = [(1, "½ ² ① ١٢ 7_7 !"), (2, None), (3, ""), (4, "жук")]
+    found = {r.doc_id: (r.lang_pred, r.score) for r in identify(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()}
+    assert found[1] == found[2] == found[3] == ("und", 0.0) and found[4][0] == "rare"
+    empty = train(docs.limit(0), str(path))
+    assert identify(docs.limit(0), empty).collect() == []
+    assert {r.lang_pred for r in identify(docs.filter("lang = 'rare'"), empty).collect()} == {"und"}
