@@ -1,88 +1,107 @@
 """Groups of similar items from candidate buckets, without listing the pairs
-of a bucket.
+of a large bucket.
 
-Items that share a bucket may be similar.  Every bucket names one member its
-centre, and the pairs (centre, other member) are verified first.  Members that
-match the same centre are in one group and need no test among themselves, so a
-bucket of a thousand near copies costs a thousand tests, not half a million.
+Items that share a bucket may be similar.  In small buckets all pairs are
+considered.  A large one is first dealt by the items' sizes; then its members are
+held against a few of them, its centres, and those that match are in one group and
+need no test among themselves.  A bucket of a thousand near copies so costs some
+thousand tests, not half a million.  What can be told from an item's facts, such as
+its size, decides inside the join, so that only likely pairs become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import connected_components, materialize, materialize_table
 
-#: What the centres leave open is tested pair by pair if that takes no more than
-#: this many tests for each open member; otherwise it is dealt into finer buckets.
+#: Buckets of up to this many members are searched pair by pair.
+SMALL_BUCKET = 50
+#: Members of a large bucket that all others are held against in one turn.
+CENTRES = 8
+#: What the centres leave open is searched pair by pair once that takes no more
+#: than this many comparisons for each open member, or after the last turn.
 PAIRS_PER_MEMBER = 50
-#: The same where no finer buckets are to be had.
-REFINED_PAIRS_PER_MEMBER = 1000
+TURNS = 4
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """The (key, node) rows whose key has at least two nodes, with the node's
-    ``weight``, the sizes of its buckets added up: the original among edited
-    copies shares the most buckets and makes the best centre."""
+def _shared(members: DataFrame, facts: DataFrame, purpose: str) -> DataFrame:
+    """The members of buckets that hold at least two: key, size, node and item, the node's facts and place."""
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = materialize_table(members.join(sizes, "key"), "shared-buckets")
-    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    return materialize_table(shared.select("key", "node").join(weights, "node"), "weighted-buckets")
+    rows = members.join(sizes, "key").join(facts, "node")
+    return materialize_table(rows.select("key", "size", "node", F.struct("place", *(c for c in facts.columns if c != "node")).alias("item")), purpose)
+
+
+def _pairs(rows: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+    """The likely pairs (a, b), a < b, of members that share a bucket and aren't in one group yet."""
+    one, other = (rows.select("key", F.col("node").alias(x), F.col("part").alias(f"{x}_part"), F.col("item").alias(f"{x}_item")) for x in "ab")
+    likely = (one["key"] == other["key"]) & (F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part")) & near(F.col("a_item"), F.col("b_item"))
+    return one.join(other, likely).select("a", "b")
+
+
+def _against_centres(rows: DataFrame, near: Callable[[Column, Column], Column], turn: int) -> DataFrame:
+    """The likely pairs of each bucket's members with its centres.  The original among edited
+    copies shares the most buckets with others, so nodes of large weight are centres first."""
+    dealt = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(CENTRES))
+    centres = rows.groupBy("key", dealt.alias("deal")).agg(F.max_by(F.struct("node", "part", "item"), F.struct("weight", F.xxhash64(F.lit(turn), "node"))).alias("centre"))
+    centres = centres.select(F.col("key").alias("centre_key"), "centre")
+    likely = (F.col("key") == F.col("centre_key")) & (F.col("part") != F.col("centre.part")) & near(F.col("item"), F.col("centre.item"))
+    return rows.join(centres, likely).select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+
+
+def _open_buckets(rows: DataFrame, labels: DataFrame, purpose: str) -> tuple[DataFrame, int, int]:
+    """The rows whose bucket still has members of several groups, with their group in
+    ``part``; how many they are, and how many pairs of different groups they form."""
+    rows = rows.drop("part").join(labels.withColumnRenamed("label", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    parts = rows.groupBy("key", "part").agg(F.count("*").alias("n"))
+    buckets = materialize(parts.groupBy("key").agg(F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("same")).filter("same < size * size"))
+    members, tests = buckets.agg(F.sum("size"), F.sum(F.expr("(size * size - same) / 2"))).first()
+    return materialize_table(rows.join(buckets.select("key"), "key", "left_semi"), purpose), members or 0, tests or 0
 
 
 def link(
-    shared: DataFrame,
+    members: DataFrame,
+    facts: DataFrame,
+    near: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
+    ratio: float,
     refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Groups of the nodes in ``shared`` (key, node, weight), as connected by
-    the pairs that ``verify`` lets pass: (node, label), for linked nodes only.
-
-    ``verify`` takes distinct pairs (a, b) with a < b and returns those that are
-    similar.  ``refine`` takes nodes whose buckets hold many that are not similar,
-    and returns them in buckets (key, node) that keep similar nodes together but
-    set more of the others apart.  Every two nodes that share a bucket are either tested or already
-    in one group when the search ends, so no link between groups is lost.
+    """Groups of nodes, as connected by the pairs that ``verify`` lets pass:
+    (node, label), for linked nodes only.
+
+    ``members`` holds the buckets (key, node, place) and ``facts`` one row for each
+    node, with its size in ``n``.  ``near`` tells from the facts and places of two
+    nodes whether they can be similar, and ``verify`` returns those of the distinct
+    pairs (a, b), a < b, that are.  Sizes of similar nodes differ at most by the
+    factor ``ratio``.  ``refine`` takes nodes whose buckets hold many that are not
+    similar, and returns them in buckets that set more of them apart.
+
+    Every two nodes that share a bucket are considered or already in one group
+    when the search ends, so no link between groups is lost.
     """
-    left = shared.withColumn("part", F.col("node"))  # the group in its bucket
-    edges = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    by_centre, first = True, True
-    most = PAIRS_PER_MEMBER if refine else REFINED_PAIRS_PER_MEMBER
-    while by_centre:
-        parts = left.groupBy("key", "part").agg(F.max(F.struct("weight", "node", "part")).alias("centre"), F.count("*").alias("n"))
-        buckets = materialize(
-            parts.groupBy("key").agg(F.max("centre").alias("centre"), F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("same"))
-            .filter("same < size * size")
-        )
-        members, tests = buckets.agg(F.sum("size"), F.sum(F.expr("(size * size - same) / 2"))).first()
-        if not members:
+    shared = _shared(members, facts, "shared-buckets").withColumn("part", F.col("node"))
+    edges = materialize(verify(_pairs(shared.filter(F.col("size") <= SMALL_BUCKET), near).distinct()))
+    # Similar nodes are in the same or in neighbouring classes of size.
+    size_class = F.floor(F.log(F.col("item.n")) / log(ratio)).cast("int")
+    large = shared.filter(F.col("size") > SMALL_BUCKET).withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    large = large.withColumn("key", F.xxhash64("key", "class")).drop("class")
+    weights = large.groupBy("node").agg(F.sum("size").alias("weight"))
+    labels = connected_components(edges)
+    left, n_members, tests = _open_buckets(large.join(weights, "node"), labels, "open-buckets")
+    for turn in range(TURNS):
+        if tests <= PAIRS_PER_MEMBER * n_members:
             break
-        if not first and refine and tests > most * members:
-            nodes = left.join(buckets.select("key"), "key", "left_semi").select("node").distinct()
-            groups = connected_components(edges).withColumnRenamed("label", "part")
-            left = shared_buckets(refine(nodes)).join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
-            refine, first, most = None, True, REFINED_PAIRS_PER_MEMBER
-            continue
-        by_centre = first or tests > most * members
-        first = False
-        left = left.join(buckets.select("key", "centre"), "key")
-        if by_centre:
-            left = left.filter("node <> centre.node")
-            tested = left.filter("part <> centre.part").select("node", F.col("centre.node").alias("other"))
-        else:
-            others = left.select("key", F.col("node").alias("other"), F.col("part").alias("other_part"))
-            tested = left.join(others, "key").filter("node < other and part <> other_part")
-        low, high = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-        found = materialize(verify(tested.select(low, high).distinct()).select("a", "b"))
-        edges = edges.unionByName(found)
-        if by_centre:
-            links = found.withColumn("linked", F.lit(True))
-            left = (
-                left.withColumn("other", F.col("centre.node")).withColumns({"a": F.least("node", "other"), "b": F.greatest("node", "other")})
-                .join(links, ["a", "b"], "left")
-                .select("key", "node", "weight", F.when(F.col("linked"), F.col("centre.part")).otherwise(F.col("part")).alias("part"))
-            )
-    return connected_components(edges)
+        edges = edges.unionByName(materialize(verify(_against_centres(left, near, turn).distinct())))
+        labels = connected_components(edges)
+        left, n_members, tests = _open_buckets(left, labels, "open-buckets")
+    if refine and tests > PAIRS_PER_MEMBER * n_members:
+        finer = _shared(refine(left.select("node").distinct()), facts, "finer-buckets")
+        left, n_members, tests = _open_buckets(finer, labels, "open-buckets")
+    if not n_members:
+        return labels
+    return connected_components(edges.unionByName(verify(_pairs(left, near).distinct())))

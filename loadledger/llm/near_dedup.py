@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import attach, keep_ids, materialize_table, prepare_workers
-from .linking import link, shared_buckets
+from .linking import link
 from .words import BLANK_SEPARATED, mix, shingle_set, word_hashes
 
 MINIMA = 128
@@ -54,12 +54,12 @@ def packed_low_bits(least: np.ndarray) -> np.ndarray:
     return (nibbles << np.arange(0, 64, LOW_BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def estimated_similarity(x: str, y: str) -> F.Column:
+def estimated_similarity(x: Column, y: Column) -> Column:
     """Similarity of two packed signatures: the share of equal groups of bits,
     less those that agree by chance."""
     different = F.lit(0)
     for i in range(MINIMA * LOW_BITS // 64):
-        bits = F.col(x)[i].bitwiseXOR(F.col(y)[i])
+        bits = x[i].bitwiseXOR(y[i])
         either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         either = either.bitwiseOR(F.shiftrightunsigned(either, 2)).bitwiseAND(F.lit(0x1111111111111111))
         different = different + F.bit_count(either)
@@ -130,25 +130,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Documents with equal sets are one node, the one with the smallest id.
     nodes = per_set.select(F.col("node").alias("doc_id")).filter("doc_id is not null")
     signed = all_sketches.filter("set_digest is not null").join(nodes, "doc_id", "left_semi")
-    shared = shared_buckets(signed.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct())
-    ids = shared.select(F.col("node").alias("doc_id")).distinct()
+    members = signed.select("doc_id", F.explode("bands").alias("key")).distinct()
+    # Only documents that share a band with another need their full sets.
+    often = members.groupBy("key").agg(F.count("*").alias("often")).filter("often > 1")
+    ids = materialize_table(members.join(often, "key", "left_semi").select("doc_id").distinct(), "band-sharers")
     n_ids = ids.count()
     sets = materialize_table(_full_sets(keep_ids(docs, ids, "doc_id", n_ids), words), "shingles")
-    signatures = materialize_table(
-        keep_ids(signed, ids, "doc_id", n_ids).select(F.col("doc_id").alias("node"), "signature"), "signatures"
+    facts = materialize_table(
+        keep_ids(signed, ids, "doc_id", n_ids).groupBy(F.col("doc_id").alias("node"))
+        .agg(F.first("n_shingles").alias("n"), F.first("signature").alias("signature")),
+        "signatures",
     )
     threshold = percent / 100
     least_estimate = threshold - ESTIMATE_SLACK * (threshold * (1 - threshold) / MINIMA) ** 0.5
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        def side(table: DataFrame, key: str, value: str) -> DataFrame:
-            return table.select(F.col("node").alias(key), F.col(value).alias(f"{key}_{value}"))
-
-        near = (
-            pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
-            .filter(estimated_similarity("a_signature", "b_signature") >= least_estimate).select("a", "b")
+    def near(a: Column, b: Column) -> Column:
+        # Sets that first meet at these places have at most so many shingles in common.
+        common = F.least(a["n"] - a["place"], b["n"] - b["place"])
+        return (common * (100 + percent) >= percent * (a["n"] + b["n"])) & (
+            estimated_similarity(a["signature"], b["signature"]) >= least_estimate
         )
-        both = near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        both = pairs
+        for key in "ab":
+            both = both.join(sets.select(F.col("node").alias(key), F.col("shingles").alias(f"{key}_shingles")), key)
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         either = F.size("a_shingles") + F.size("b_shingles") - common
         return both.filter(100 * common >= percent * either).select("a", "b").distinct()
@@ -158,15 +164,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         first (1 - t) n + 1 shingles of each set of n, in any common order; with
         the rarest first, texts that share only a common passage part."""
         each = materialize_table(
-            sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key")),
+            sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+            .select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key")),
             "open-shingles",
         )
         often = each.groupBy("key").agg(F.count("*").alias("often")).filter("often > 1")
-        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("often", F.lit(1)), "key"))
-        first = each.join(often, "key", "left").withColumn("rank", rank)
-        return first.filter(f"rank <= n - ceil({percent} * n / 100) + 1").select("key", "node")
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("often", F.lit(1)), "key")) - 1
+        first = each.join(often, "key", "left").withColumn("place", place)
+        return first.filter(f"place <= n - ceil({percent} * n / 100)").select("key", "node", "place")
 
-    labels = link(shared, verify, refine)
+    bands = members.select("key", F.col("doc_id").alias("node"), F.lit(0).alias("place"))
+    labels = link(bands, facts, near, verify, 101 / percent, refine)
     first = labels.groupBy("label").agg(F.min("node").alias("first"))
     groups = materialize_table(
         per_set.join(labels.join(first, "label").select("node", "first"), "node", "left")
