@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from .frames import connected_components, materialize, materialize_table
 
 #: Buckets of up to this many members are searched pair by pair.
-SMALL_BUCKET = 50
+SMALL_BUCKET = 12
 #: Members of a large bucket that all others are held against in one turn.
-CENTRES = 8
+CENTRES = 3
 #: What the centres leave open is searched pair by pair once that takes no more
 #: than this many comparisons for each open member, or after the last turn.
 PAIRS_PER_MEMBER = 50
