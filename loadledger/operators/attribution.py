@@ -17,17 +17,22 @@ from loadledger.session import materialize_table
 _COMMENT_OR_REST = r"/\*[^\r\n]*?\*/|(/\*[^\r\n]*)"
 
 
-def comment_free_shape(text: Column | str = "query_text") -> Column:
-    """What stays the same when a statement is run with other numbers: the text
-    up to its first NUL with each comment and run of white space as one space
-    and each run of digits as 0.
+def without_comments(text: Column | str = "query_text") -> Column:
+    """A text up to its first NUL, with each comment as one space.
 
     Comments become NULs first, which the text no longer has.  One stands before
     an unclosed opener too, where it is taken out again; so texts with thousands
     of openers are read once.
     """
     marked = F.regexp_replace(visible_text(text), _COMMENT_OR_REST, "\x00$1")
-    spaced = F.regexp_replace(F.regexp_replace(marked, "\x00(?=/\\*)", ""), "[\x00 \t\r\n]+", " ")
+    return F.translate(F.regexp_replace(marked, "\x00(?=/\\*)", ""), "\x00", " ")
+
+
+def comment_free_shape(text: Column | str = "query_text") -> Column:
+    """What stays the same when a statement is run with other numbers: the text
+    up to its first NUL with each comment and run of white space as one space
+    and each run of digits as 0."""
+    spaced = F.regexp_replace(without_comments(text), "[ \t\r\n]+", " ")
     return F.trim(F.regexp_replace(spaced, "[0-9]+", "0"))
 
 

@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.functions.measures import checked_sum
 from loadledger.operators.joins import broadcast_if_small
 from loadledger.operators.statements import measured_statements
 from loadledger.session import materialize_table
 
 MINUTE_US = 60_000_000
+#: Starts that a stretch of a server's time holds on average when they are matched with running statements.
+STARTS_PER_STRETCH = 16
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -148,3 +151,55 @@ def concurrency_peaks(running: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("running"))
         .select("instance_id", "day", "workload", "running", "peak_at", "peak_running")
     )
+
+
+def interference(running: DataFrame) -> DataFrame:
+    """Which workloads take longer while another one runs on the same server.
+
+    One row for each server, workload and neighbour of which some statement ran
+    when one of the workload started: met and met_duration_us (statements that
+    started so, and their durations), apart and apart_duration_us (the workload's
+    others there) and slowdown (the average duration of the first by that of the
+    others, null without others).
+
+    Time is cut into stretches, as long on each server as suits its number of
+    starts.  A workload's statements are merged within a stretch, so that a start
+    meets each neighbour once, and starts at one instant are added up before.
+    """
+    start, end = _micros("start_ts"), _micros("end_ts")
+    timed = materialize_table(running.select("instance_id", "workload", start.alias("s"), end.alias("e")), "running-times")
+    span = (F.max("s") - F.min("s")) * STARTS_PER_STRETCH / F.count(F.lit(1))
+    widths = broadcast_if_small(materialize_table(timed.groupBy("instance_id").agg(F.greatest(span.cast("bigint"), F.lit(1)).alias("width")), "stretches"))
+    timed = timed.join(widths, "instance_id")
+
+    def stretch(us: Column) -> Column:
+        return ((us - F.pmod(us, F.col("width"))) / F.col("width")).cast("bigint")
+
+    starts = timed.groupBy("instance_id", stretch(F.col("s")).alias("stretch"), "workload", F.col("s").alias("at")).agg(
+        F.count(F.lit(1)).alias("n"), checked_sum(F.col("e") - F.col("s"), "duration_us")
+    )
+    # Each statement's part of every stretch; after the last start nothing can be met.
+    last = timed.groupBy("instance_id").agg(F.max("s").alias("last"))
+    pieces = (
+        timed.join(broadcast_if_small(last), "instance_id")
+        .select("*", F.explode(F.sequence(stretch(F.col("s")), stretch(F.least(F.col("e") - 1, "last")))).alias("stretch"))
+        .select("instance_id", "stretch", F.col("workload").alias("neighbour"), F.greatest("s", F.col("stretch") * F.col("width")).alias("s"),
+                F.least("e", (F.col("stretch") + 1) * F.col("width")).alias("e"))
+        .groupBy("instance_id", "stretch", "neighbour", "s").agg(F.max("e").alias("e"))
+    )
+    place = Window.partitionBy("instance_id", "stretch", "neighbour").orderBy("s")
+    before = F.max("e").over(place.rowsBetween(Window.unboundedPreceding, -1))
+    # What an earlier piece covers already is cut off, which leaves pieces that don't overlap.
+    apart = pieces.withColumn("s", F.greatest("s", F.coalesce(before, F.col("s")))).where("s < e")
+    met = (
+        starts.join(apart, ["instance_id", "stretch"]).where("at >= s and at < e and workload <> neighbour")
+        .groupBy("instance_id", "workload", "neighbour")
+        .agg(F.sum("n").alias("met"), checked_sum("duration_us", "met_duration_us"))
+    )
+    totals = timed.groupBy("instance_id", "workload").agg(F.count(F.lit(1)).alias("n"), checked_sum(F.col("e") - F.col("s"), "duration_us"))
+    others, others_us = F.col("n") - F.col("met"), F.col("duration_us") - F.col("met_duration_us")
+    slowdown = F.when(others > 0, (F.col("met_duration_us") / F.col("met")) / (others_us / others))
+    return met.join(totals, ["instance_id", "workload"]).select(
+        "instance_id", "workload", "neighbour", "met", "met_duration_us",
+        others.alias("apart"), others_us.alias("apart_duration_us"), slowdown.alias("slowdown"),
+    )

@@ -220,6 +220,26 @@ def count_summary_rows(summary: DataFrame, scope: Sequence[str] | None = None) -
     return summary.groupBy(*scope).agg(F.count(F.lit(1)).alias("workloads"))
 
 
+def name_rollup(totals: DataFrame) -> DataFrame:
+    """Load along the parts of workload names, which / : . and \\ separate.
+
+    ``totals`` has one row for each name.  Each beginning of a name that a
+    separator follows, and the name itself, is a row: prefix, parent (the next
+    shorter one), names (how many have the prefix), own_queries (completions of
+    the name that equals it) and the five counters of all names with the prefix.
+    """
+    parts = F.split("workload", r"[/:.\\]", -1)
+    # Separators are one character each, so joining parts by any gives the right length.
+    upto = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.substring("workload", F.lit(1), F.length(F.array_join(F.slice(parts, 1, n), "/"))))
+    prefixes = totals.select("*", F.filter(upto, lambda p: p != "").alias("prefixes"))
+    rows = prefixes.select("workload", "prefixes", *COUNTERS, F.posexplode("prefixes").alias("at", "prefix"))
+    parent = F.when(F.col("at") > 0, F.get("prefixes", F.col("at") - 1)).alias("parent")
+    own = F.when(F.col("prefix") == F.col("workload"), F.col("count_queries")).otherwise(F.lit(0).cast("bigint"))
+    return rows.select("prefix", parent, own.alias("own"), *COUNTERS).groupBy("prefix", "parent").agg(
+        F.count(F.lit(1)).alias("names"), checked_sum("own", "own_queries"), *[checked_sum(c, c) for c in COUNTERS]
+    )
+
+
 __all__ = [
     "GLOBAL_KEY",
     "admit_workloads",
@@ -227,6 +247,7 @@ __all__ = [
     "count_summary_rows",
     "fold_overflow",
     "merge_totals",
+    "name_rollup",
     "reserved_seed_rows",
     "summary_from_totals",
     "with_scope_key",
