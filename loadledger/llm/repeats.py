@@ -15,23 +15,24 @@ least 32-byte hash, and a hash that occurs once in the corpus rules its strings
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import materialize_table, prepare_workers
+from .frames import attach, materialize_table, prepare_workers
 from .words import mix
 
 LENGTH = 100
 _GRAM = 32
 _WINDOW = LENGTH - _GRAM + 1  # grams in a string
-_NAMED = 72  # bytes that a name of the second sort stands for
+_SLICE = 1 << 20  # strings looked at together, so that a long text needs no more memory than a short one
 
 
-def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+def _sliding(values: np.ndarray, size: int, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """pick over every run of ``size`` values."""
     out, width = values, 1
     while width < size:
@@ -41,16 +42,20 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def _least_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all 32-byte grams, and the least one within each 100-byte string."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    grams, width, factor = mix(data.astype(np.uint64) + np.uint64(1)), 1, 0x9E3779B97F4A7C15
-    while width < _GRAM:
-        grams = grams[:-width] + grams[width:] * np.uint64(factor)
-        width, factor = 2 * width, factor * factor % 2**64
-    grams = mix(grams)
-    return grams, _sliding(grams, _WINDOW, np.minimum)
+def _anchored(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Split the 100-byte strings of a text into runs that share their anchor, the
+    first of the 32-byte grams with the least hash in them: the start of the first and
+    the last string of each run, that of the anchor, and its hash.  Long texts are taken in slices."""
+    for lo in range(0, len(data) - LENGTH + 1, _SLICE):
+        part = data[lo : lo + _SLICE + LENGTH - 1]
+        grams, width, factor = mix(part.astype(np.uint64) + np.uint64(1)), 1, 0x9E3779B97F4A7C15
+        while width < _GRAM:
+            grams = grams[:-width] + grams[width:] * np.uint64(factor)
+            width, factor = 2 * width, factor * factor % 2**64
+        grams = mix(grams)
+        anchors = _sliding(np.arange(len(grams)), _WINDOW, lambda i, j, grams=grams: np.where(grams[i] <= grams[j], i, j))
+        last = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]), len(anchors) - 1)
+        yield np.append(0, last[:-1] + 1) + lo, last + lo, anchors[last] + lo, grams[anchors[last]].view(np.int64)
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -58,9 +63,9 @@ def _bytes(text: str | None) -> np.ndarray:
 
 
 def _name(rows: DataFrame, parts: list[str], purpose: str) -> DataFrame:
-    """Sort the distinct triples and number them in that order; returns
-    doc_id, at and the triple's name."""
-    order = rows.select(*parts).distinct().repartitionByRange(*parts).sortWithinPartitions(*parts)
+    """Sort the triples that occur more than once and number them in that order; returns
+    doc_id, at and the triple's name.  The others need none: nothing that holds them is repeated."""
+    order = rows.groupBy(*parts).agg(F.count("*").alias("n")).filter("n > 1").select(*parts).repartitionByRange(*parts).sortWithinPartitions(*parts)
     names = materialize_table(order.withColumn("name", F.monotonically_increasing_id()), f"{purpose}-names")
     return materialize_table(rows.join(names, parts).select("doc_id", "at", "name"), purpose)
 
@@ -82,40 +87,131 @@ def _sampled(stretches: DataFrame, kind: str) -> DataFrame:
     return stretches.select("doc_id", "start", "data").mapInArrow(triples, f"doc_id {kind}, at long, a long, b long, c long")
 
 
-def _stretches(docs: DataFrame, kind: str) -> DataFrame:
-    """The stretches of all documents whose 100-byte strings may occur elsewhere."""
+def _runs(docs: DataFrame, kind: str) -> DataFrame:
+    """The runs of strings whose anchor occurs more than once: doc_id, start, anchor (its
+    place in the run), gram (its hash), data (all bytes of the run) and their digest."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                all_grams, least = _least_grams(_bytes(text))
-                if len(least):
-                    reach = np.concatenate([np.zeros(_WINDOW - 1, np.uint64), least, np.zeros(_WINDOW - 1, np.uint64)])
-                    chosen = all_grams[_sliding(reach, _WINDOW, np.maximum) == all_grams]
-                    gram, n = np.unique(chosen, return_counts=True)
+                for *_, anchors in _anchored(_bytes(text)):
+                    gram, n = np.unique(anchors, return_counts=True)
                     ids = pa.array([doc_id.as_py()] * len(gram), batch.schema.field(0).type)
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(gram.view(np.int64)), pa.array(n)], ["doc_id", "gram", "n"])
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(gram), pa.array(n)], ["doc_id", "gram", "n"])
 
     chosen = materialize_table(docs.mapInArrow(grams, f"doc_id {kind}, gram long, n long"), "grams")
     again = chosen.groupBy("gram").agg(F.sum("n").alias("total")).filter("total > 1").select("gram")
-    per_doc = chosen.join(again, "gram").groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
+    per_doc = chosen.join(again, "gram").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, repeated in zip(batch.column(0), *(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 data = _bytes(text)
-                held = np.isin(_least_grams(data)[1], np.array(repeated, dtype=np.int64).view(np.uint64))
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], held.astype(np.int8), [0]])))
-                rows = [(int(a), data[a : b + LENGTH - 1].tobytes()) for a, b in zip(edges[::2], edges[1::2], strict=True)]
-                ids = pa.array([doc_id.as_py()] * len(rows), batch.schema.field(0).type)
-                yield pa.RecordBatch.from_arrays([ids, pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["doc_id", "start", "data"])
+                for first, last, at, anchors in _anchored(data):
+                    held = np.isin(anchors, repeated)
+                    parts = [data[a : b + LENGTH].tobytes() for a, b in zip(first[held].tolist(), last[held].tolist(), strict=True)]
+                    columns = [
+                        pa.array([doc_id.as_py()] * len(parts), batch.schema.field(0).type), pa.array(first[held]), pa.array((at - first)[held]), pa.array(anchors[held]),
+                        pa.array(parts, pa.binary()), pa.array([hashlib.blake2b(part, digest_size=16).digest() for part in parts], pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "anchor", "gram", "data", "digest"])
 
-    return materialize_table(docs.join(per_doc, "doc_id").mapInArrow(cut, f"doc_id {kind}, start long, data binary"), "stretches")
+    found = docs.join(per_doc, "doc_id").mapInArrow(cut, f"doc_id {kind}, start long, anchor long, gram long, data binary, digest binary")
+    return materialize_table(found, "runs")
 
 
-def _repeated_starts(docs: DataFrame, kind: str) -> DataFrame:
-    """Per document the positions whose 100 bytes also start earlier."""
-    stretches = _stretches(docs, kind)
+def _common(a: bytes, b: bytes) -> int:
+    """Bytes that both begin with."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
+
+
+def _within_reach(runs: DataFrame, kind: str) -> DataFrame:
+    """Cut from different runs what no other with the same anchor can have.
+
+    The runs are sorted by what follows the start of the anchor, then by what precedes it,
+    backwards.  Neighbours tell how far a run agrees with any other to that side; at the
+    ends of a batch, where one is out of sight, everything counts as agreeing.
+    """
+
+    def measured(side: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                grams, texts = batch.column("gram").to_pylist(), batch.column(side).to_pylist()
+                common = [_common(*texts[i : i + 2]) if grams[i] == grams[i + 1] else 0 for i in range(len(texts) - 1)]
+                reach = np.maximum([LENGTH, *common], [*common, LENGTH]) if texts else []
+                yield batch.append_column(f"{side}_reach", pa.array(reach, pa.int64()))
+
+        return measure
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = list(zip(batch.column("data").to_pylist(), batch.column("anchor").to_pylist(), strict=True))
+            after, before = [data[at:] for data, at in sides], [data[:at][::-1] for data, at in sides]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(after, pa.binary()), pa.array(before, pa.binary())], ["doc_id", "start", "gram", "after", "before"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, parts = [], [], []
+            for row, r in enumerate(batch.select(["start", "after", "before", "after_reach", "before_reach"]).to_pylist()):
+                data, anchor = r["before"][::-1] + r["after"], len(r["before"])
+                first, stop = max(0, anchor - r["before_reach"]), min(len(data), anchor + r["after_reach"])
+                if stop - first >= LENGTH:
+                    rows.append(row)
+                    starts.append(r["start"] + first)
+                    parts.append(data[first:stop])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(parts, pa.binary())], ["doc_id", "start", "data"])
+
+    schema = f"doc_id {kind}, start long, gram long, after binary, before binary"
+    sides = materialize_table(runs.select("doc_id", "start", "gram", "anchor", "data").mapInArrow(turn, schema), "run-sides")
+    for side in ("after", "before"):
+        schema += f", {side}_reach long"
+        ordered = sides.repartitionByRange("gram", side).sortWithinPartitions("gram", side)
+        sides = materialize_table(ordered.mapInArrow(measured(side), schema), f"sorted-{side}")
+    return sides.mapInArrow(cut, f"doc_id {kind}, start long, data binary")
+
+
+def _joined(runs: DataFrame, kind: str) -> DataFrame:
+    """Runs of the same document that touch or overlap, put together: doc_id, start and data."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, parts in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                starts, texts = [], []
+                for part in parts:
+                    if starts and (new := starts[-1] + len(texts[-1]) - part["start"]) >= 0:
+                        texts[-1] += part["data"][new:]
+                    else:
+                        starts.append(part["start"])
+                        texts.append(bytearray(part["data"]))
+                ids = pa.array([doc_id.as_py()] * len(starts), batch.schema.field(0).type)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(starts, pa.int64()), pa.array(map(bytes, texts), pa.binary())], ["doc_id", "start", "data"])
+
+    per_doc = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "data"))).alias("parts"))
+    return materialize_table(per_doc.mapInArrow(join, f"doc_id {kind}, start long, data binary"), "stretches")
+
+
+def _repeated_spans(docs: DataFrame, kind: str) -> DataFrame:
+    """Per document the spans (start, stop) whose 100-byte strings all start earlier too.
+
+    Equal strings have equal anchors.  A run that occurs again is repeated as a
+    whole; its first occurrence is held against the others with the same anchor, if any.
+    """
+    runs = _runs(docs, kind)
+    distinct = materialize_table(
+        runs.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"), F.min("gram").alias("gram")), "distinct-runs"
+    )
+    variants = materialize_table(distinct.groupBy("gram").agg(F.count("*").alias("variants")), "anchors")
+    groups = materialize_table(attach(distinct, variants, "gram", "variants").filter("n > 1 or variants > 1").select("digest", "first", "n", "variants"), "run-groups")
+    placed = attach(runs, groups, "digest", "n").withColumn("place", F.struct("doc_id", "start"))
+    whole = placed.filter("place > first").select("doc_id", "start", (F.col("start") + F.length("data")).alias("stop"))
+    parts = _repeated_starts(_joined(_within_reach(placed.filter("place = first and variants > 1"), kind), kind), kind)
+    spans = whole.unionByName(parts.select("doc_id", F.col("at").alias("start"), (F.col("at") + LENGTH).alias("stop")))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("repeated"))
+
+
+def _repeated_starts(stretches: DataFrame, kind: str) -> DataFrame:
+    """The positions (doc_id, at) whose 100 bytes also start earlier in the stretches."""
     first = _name(_sampled(stretches, kind), ["a", "b", "c"], "first-sort")
 
     def after(names: DataFrame, shift: int, name: str) -> DataFrame:
@@ -134,7 +230,6 @@ def _repeated_starts(docs: DataFrame, kind: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.arange(n) + start), *columns], ["doc_id", "at", "b0", "b1", "b98", "b99"])
 
     starts = stretches.select("doc_id", "start", "data").mapInArrow(letters, f"doc_id {kind}, at long, b0 int, b1 int, b98 int, b99 int")
-    starts = starts.dropDuplicates(["doc_id", "at"])
     # Two positions both reach sampled ones after ``step`` bytes when neither is
     # (3 - step) modulo 3.  The bytes before and after the two names complete 100.
     merged = None
@@ -146,8 +241,7 @@ def _repeated_starts(docs: DataFrame, kind: str) -> DataFrame:
         merged = one if merged is None else merged.unionByName(one)
     merged = materialize_table(merged, "named-strings")
     earliest = merged.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    again = merged.join(earliest, "key").filter(F.struct("doc_id", "at") > F.col("first"))
-    return again.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+    return merged.join(earliest, "key").filter(F.struct("doc_id", "at") > F.col("first")).select("doc_id", "at").distinct()
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -166,18 +260,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # All later copies of a whole text go, so that only the first is searched.
     digests = docs.filter("doc_id is not null").select("doc_id", digest.alias("digest"))
     firsts = materialize_table(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "first-copies")
-    starts = materialize_table(_repeated_starts(docs.join(firsts, "doc_id", "left_semi"), kind), "repeated-starts")
-    marked = firsts.join(starts, "doc_id", "left").withColumn("first", F.lit(True))
+    spans = materialize_table(_repeated_spans(docs.join(firsts, "doc_id", "left_semi"), kind), "repeated-spans")
+    marked = firsts.join(spans, "doc_id", "left").withColumn("first", F.lit(True))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_bytes, spans, kept = [], [], []
-            for doc_id, text, at, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_id, text, repeated, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = _bytes(text)
                 change = np.zeros(len(data) + 1, dtype=np.int64)
-                if at:
-                    np.add.at(change, np.array(at), 1)
-                    np.add.at(change, np.array(at) + LENGTH, -1)
+                if repeated:
+                    np.add.at(change, [span["start"] for span in repeated], 1)
+                    np.add.at(change, [span["stop"] for span in repeated], -1)
                 elif not first and doc_id is not None and len(data) >= LENGTH:
                     change[0] = 1
                 gone = np.cumsum(change)[:-1] > 0
@@ -188,6 +282,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return docs.join(marked, "doc_id", "left").select("doc_id", "text", "starts", "first").mapInArrow(
+    return docs.join(marked, "doc_id", "left").select("doc_id", "text", "repeated", "first").mapInArrow(
         remove, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     )
