@@ -29,6 +29,7 @@ from .words import mix
 LENGTH = 100
 _GRAM = 32
 _WINDOW = LENGTH - _GRAM + 1  # grams in a string
+_STRETCH = 1 << 16  # bytes from which a stretch isn't extended
 _SLICE = 1 << 20  # strings looked at together, so that a long text needs no more memory than a short one
 
 
@@ -62,29 +63,70 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
 
 
-def _name(rows: DataFrame, parts: list[str], purpose: str) -> DataFrame:
-    """Sort the triples that occur more than once and number them in that order; returns
-    doc_id, at and the triple's name.  The others need none: nothing that holds them is repeated."""
-    order = rows.groupBy(*parts).agg(F.count("*").alias("n")).filter("n > 1").select(*parts).repartitionByRange(*parts).sortWithinPartitions(*parts)
+def _name(triples: DataFrame, purpose: str) -> DataFrame:
+    """Sort the triples that occur more than once and number them in that order.  The
+    others need no name: nothing that holds them is repeated.  Returns the names of each
+    stretch: doc_id, start and names, with their places in it."""
+    parts = ["a", "b", "c"]
+    order = triples.groupBy(*parts).agg(F.count("*").alias("n")).filter("n > 1").select(*parts)
+    order = order.repartitionByRange(*parts).sortWithinPartitions(*parts)
     names = materialize_table(order.withColumn("name", F.monotonically_increasing_id()), f"{purpose}-names")
-    return materialize_table(rows.join(names, parts).select("doc_id", "at", "name"), purpose)
+    named = triples.join(names, parts).groupBy("doc_id", "start").agg(F.collect_list(F.struct("at", "name")).alias("names"))
+    return materialize_table(named, purpose)
 
 
-def _sampled(stretches: DataFrame, kind: str) -> DataFrame:
-    """Eight-byte characters at, 8 and 16 bytes after every sampled position."""
+def _by_place(names: pa.Array, size: int) -> np.ndarray:
+    """A stretch's names in an array by place; -1 where there is none."""
+    placed = np.full(size, -1, dtype=np.int64)
+    placed[names.field("at").to_numpy()] = names.field("name").to_numpy()
+    return placed
 
-    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _for_each(columns: str, rows: Callable[..., list[np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn every stretch into rows of numbers: doc_id, start and ``columns``.  Takes
+    batches of doc_id, start and what ``rows`` is called with."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, start, data in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                part = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
-                words = sum(part[i : len(part) - 7 + i] << np.uint64(56 - 8 * i) for i in range(8))
-                at = np.arange(len(words) - 16)
-                at = at[(at + start) % 3 != 0]
-                columns = [pa.array(words[at + shift].view(np.int64)) for shift in (0, 8, 16)]
-                ids = pa.array([doc_id.as_py()] * len(at), batch.schema.field(0).type)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(at + start), *columns], ["doc_id", "at", "a", "b", "c"])
+            for i in range(batch.num_rows):
+                start = batch.column(1)[i].as_py()
+                found = rows(start, *(column[i] for column in batch.columns[2:]))
+                ids = batch.column(0).take(pa.array(np.full(len(found[0]), i)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.full(len(found[0]), start)), *map(pa.array, found)], ["doc_id", "start", *columns.split()])
+
+    return run
+
+
+def _characters(start: int, data: pa.Scalar) -> list[np.ndarray]:
+    """The sampled places of a stretch, and the eight bytes at, 8 and 16 bytes after each."""
+    part = np.frombuffer(data.as_buffer(), dtype=np.uint8).astype(np.uint64)
+    words = sum(part[i : len(part) - 7 + i] << np.uint64(56 - 8 * i) for i in range(8))
+    at = np.arange(len(words) - 16)
+    at = at[(at + start) % 3 != 0]
+    return [at, *(words[at + shift].view(np.int64) for shift in (0, 8, 16))]
+
+
+def _neighbours(start: int, names: pa.Scalar) -> list[np.ndarray]:
+    """The named places of a stretch whose next two names, 24 bytes apart, exist too."""
+    at = names.values.field("at").to_numpy()
+    placed = _by_place(names.values, int(at.max()) + 49)
+    at = at[(placed[at + 24] >= 0) & (placed[at + 48] >= 0)]
+    return [at, *(placed[at + shift] for shift in (0, 24, 48))]
 
-    return stretches.select("doc_id", "start", "data").mapInArrow(triples, f"doc_id {kind}, at long, a long, b long, c long")
+
+def _strings(start: int, data: pa.Scalar, names: pa.Scalar) -> list[np.ndarray]:
+    """The 100-byte strings of a stretch, each as two names and the bytes left out.
+
+    Two places both reach sampled ones after ``step`` bytes when neither is (3 - step)
+    modulo 3, so every string is given for both steps that lead it to one."""
+    part = np.frombuffer(data.as_buffer(), dtype=np.uint8).astype(np.int64)
+    placed, places, found = _by_place(names.values, len(part)), np.arange(len(part) - LENGTH + 1), []
+    for step, second, left_out in ((0, 27, [99]), (1, 27, [0]), (2, 24, [0, 1, 98, 99])):
+        x, y = placed[places + step], placed[places + step + second]
+        at = places[(x >= 0) & (y >= 0)]
+        rest = sum(part[at + place] << (8 * i + 2) for i, place in enumerate(left_out)) + step
+        found.append((at + start, x[at], y[at], rest))
+    return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
 def _runs(docs: DataFrame, kind: str) -> DataFrame:
@@ -172,14 +214,14 @@ def _within_reach(runs: DataFrame, kind: str) -> DataFrame:
 
 
 def _joined(runs: DataFrame, kind: str) -> DataFrame:
-    """Runs of the same document that touch or overlap, put together: doc_id, start and data."""
+    """Runs of the same document that touch or overlap, put together up to a certain size: doc_id, start and data."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, parts in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 starts, texts = [], []
                 for part in parts:
-                    if starts and (new := starts[-1] + len(texts[-1]) - part["start"]) >= 0:
+                    if starts and len(texts[-1]) < _STRETCH and (new := starts[-1] + len(texts[-1]) - part["start"]) >= 0:
                         texts[-1] += part["data"][new:]
                     else:
                         starts.append(part["start"])
@@ -212,36 +254,14 @@ def _repeated_spans(docs: DataFrame, kind: str) -> DataFrame:
 
 def _repeated_starts(stretches: DataFrame, kind: str) -> DataFrame:
     """The positions (doc_id, at) whose 100 bytes also start earlier in the stretches."""
-    first = _name(_sampled(stretches, kind), ["a", "b", "c"], "first-sort")
-
-    def after(names: DataFrame, shift: int, name: str) -> DataFrame:
-        return names.select("doc_id", (F.col("at") - shift).alias("at"), F.col("name").alias(name))
-
-    triples = after(first, 0, "a").join(after(first, 24, "b"), ["doc_id", "at"]).join(after(first, 48, "c"), ["doc_id", "at"])
-    second = _name(triples, ["a", "b", "c"], "second-sort")
-
-    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, start, data in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                part = np.frombuffer(data, dtype=np.uint8).astype(np.int32)
-                n = len(part) - LENGTH + 1
-                ids = pa.array([doc_id.as_py()] * n, batch.schema.field(0).type)
-                columns = [pa.array(part[i : i + n]) for i in (0, 1, 98, 99)]
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.arange(n) + start), *columns], ["doc_id", "at", "b0", "b1", "b98", "b99"])
-
-    starts = stretches.select("doc_id", "start", "data").mapInArrow(letters, f"doc_id {kind}, at long, b0 int, b1 int, b98 int, b99 int")
-    # Two positions both reach sampled ones after ``step`` bytes when neither is
-    # (3 - step) modulo 3.  The bytes before and after the two names complete 100.
-    merged = None
-    for step, second_name, rest in ((0, 27, ["b99"]), (1, 27, ["b0"]), (2, 24, ["b0", "b1", "b98", "b99"])):
-        side = starts.filter((F.col("at") + step) % 3 != 0)
-        both = side.join(after(second, step, "x"), ["doc_id", "at"]).join(after(second, step + second_name, "y"), ["doc_id", "at"])
-        key = F.struct(F.lit(step).alias("step"), "x", "y", F.concat_ws(",", *rest).alias("rest")).alias("key")
-        one = both.select("doc_id", "at", key)
-        merged = one if merged is None else merged.unionByName(one)
-    merged = materialize_table(merged, "named-strings")
-    earliest = merged.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    return merged.join(earliest, "key").filter(F.struct("doc_id", "at") > F.col("first")).select("doc_id", "at").distinct()
+    triples = f"doc_id {kind}, start long, at long, a long, b long, c long"
+    first = _name(stretches.mapInArrow(_for_each("at a b c", _characters), triples), "first-sort")
+    second = _name(first.mapInArrow(_for_each("at a b c", _neighbours), triples), "second-sort")
+    both = stretches.join(second, ["doc_id", "start"]).select("doc_id", "start", "data", "names")
+    named = both.mapInArrow(_for_each("at x y rest", _strings), f"doc_id {kind}, start long, at long, x long, y long, rest long").drop("start")
+    named = materialize_table(named, "named-strings")
+    earliest = named.groupBy("x", "y", "rest").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return named.join(earliest, ["x", "y", "rest"]).filter(F.struct("doc_id", "at") > F.col("first")).select("doc_id", "at").distinct()
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
