@@ -1,6 +1,12 @@
 """Repeated passages, found by naming the text after sampled positions.
 
-Of every document the byte positions that are 1 or 2 modulo 3 are sampled.
+Only what can repeat is named.  Equal 100-byte strings have the same anchor, the
+32-byte gram with the least hash in them, so an anchor that occurs once rules its
+strings out.  Neighbouring strings with one anchor form a run.  Of equal runs only the first is
+looked at further; sorted by the text on either side of the anchor, neighbouring
+runs show how much of each another one can share.
+
+Of the stretches left, the positions that are 1 or 2 modulo 3 are sampled.
 Triples of characters (eight bytes each) at the sampled positions are sorted and
 named by rank; triples of these names are sorted and named again, so that equal
 names stand for equal stretches of 72 bytes.  The sample is a difference cover: for
@@ -8,9 +14,6 @@ any two positions a step of 0, 1 or 2 bytes leads both to sampled ones.  Positio
 are grouped by the names after each step and the few bytes that these leave out of 100.
 Those in one group start equal strings; all but the first lose those bytes.  Only
 equality counts, so suffixes are not put in order beyond their names.
-
-Only stretches that can repeat are sorted: equal 100-byte strings have the same
-least 32-byte hash, and a hash that occurs once in the corpus rules its strings out.
 """
 
 from __future__ import annotations
