@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import connected_components, materialize, materialize_table
@@ -24,35 +24,40 @@ REFINED_PAIRS_PER_MEMBER = 1000
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The (key, node) rows whose key has at least two nodes, with the node's
-    ``weight``, the sizes of its buckets added up: the original among edited
-    copies shares the most buckets and makes the best centre."""
+    """The (key, node, traits) rows whose key has at least two nodes, with the node's
+    ``weight``: its number of exact ``copies``, then the sizes of its buckets added up.
+    The original among edited copies is repeated most and shares the most buckets,
+    and makes the best centre."""
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     shared = materialize_table(members.join(sizes, "key"), "shared-buckets")
-    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    return materialize_table(shared.select("key", "node").join(weights, "node"), "weighted-buckets")
+    weights = shared.groupBy("node").agg(F.struct(F.max("copies").alias("copies"), F.sum("size").alias("size")).alias("weight"))
+    return materialize_table(shared.select("key", "node", "traits").join(weights, "node"), "weighted-buckets")
 
 
 def link(
     shared: DataFrame,
+    possible: Callable[[str, str], Column],
     verify: Callable[[DataFrame], DataFrame],
     refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Groups of the nodes in ``shared`` (key, node, weight), as connected by
+    """Groups of the nodes in ``shared`` (key, node, traits, weight), as connected by
     the pairs that ``verify`` lets pass: (node, label), for linked nodes only.
 
+    ``possible`` takes the names of two columns of traits and tells whether such nodes
+    can be similar at all.  It is part of the join that forms the pairs, so others never become rows.
+
     ``verify`` takes distinct pairs (a, b) with a < b and returns those that are
     similar.  ``refine`` takes nodes whose buckets hold many that are not similar,
-    and returns them in buckets (key, node) that keep similar nodes together but
-    set more of the others apart.  Every two nodes that share a bucket are either tested or already
-    in one group when the search ends, so no link between groups is lost.
+    and returns them in buckets (key, node, copies, traits) that keep similar nodes together but
+    set more of the others apart.  Every two nodes that share a bucket are tested, can't be similar or are
+    in one group already when the search ends, so no link between groups is lost.
     """
     left = shared.withColumn("part", F.col("node"))  # the group in its bucket
     edges = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     by_centre, first = True, True
     most = PAIRS_PER_MEMBER if refine else REFINED_PAIRS_PER_MEMBER
     while by_centre:
-        parts = left.groupBy("key", "part").agg(F.max(F.struct("weight", "node", "part")).alias("centre"), F.count("*").alias("n"))
+        parts = left.groupBy("key", "part").agg(F.max(F.struct("weight", "node", "part", "traits")).alias("centre"), F.count("*").alias("n"))
         buckets = materialize(
             parts.groupBy("key").agg(F.max("centre").alias("centre"), F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("same"))
             .filter("same < size * size")
@@ -71,10 +76,10 @@ def link(
         left = left.join(buckets.select("key", "centre"), "key")
         if by_centre:
             left = left.filter("node <> centre.node")
-            tested = left.filter("part <> centre.part").select("node", F.col("centre.node").alias("other"))
+            tested = left.filter("part <> centre.part").filter(possible("traits", "centre.traits")).select("node", F.col("centre.node").alias("other"))
         else:
-            others = left.select("key", F.col("node").alias("other"), F.col("part").alias("other_part"))
-            tested = left.join(others, "key").filter("node < other and part <> other_part")
+            others = left.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "part", "traits"))).withColumnRenamed("other_node", "other")
+            tested = left.join(others, "key").filter("node < other and part <> other_part").filter(possible("traits", "other_traits"))
         low, high = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
         found = materialize(verify(tested.select(low, high).distinct()).select("a", "b"))
         edges = edges.unionByName(found)
@@ -83,6 +88,6 @@ def link(
             left = (
                 left.withColumn("other", F.col("centre.node")).withColumns({"a": F.least("node", "other"), "b": F.greatest("node", "other")})
                 .join(links, ["a", "b"], "left")
-                .select("key", "node", "weight", F.when(F.col("linked"), F.col("centre.part")).otherwise(F.col("part")).alias("part"))
+                .select("key", "node", "traits", "weight", F.when(F.col("linked"), F.col("centre.part")).otherwise(F.col("part")).alias("part"))
             )
     return connected_components(edges)
