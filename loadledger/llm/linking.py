@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import connected_components, materialize, materialize_table
+from .frames import BROADCAST_IDS, connected_components, materialize, materialize_table
 
 #: What the centres leave open is tested pair by pair if that takes no more than
 #: this many tests for each open member; otherwise it is dealt into finer buckets.
@@ -23,15 +23,21 @@ PAIRS_PER_MEMBER = 50
 REFINED_PAIRS_PER_MEMBER = 1000
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """The (key, node, traits) rows whose key has at least two nodes, with the node's
-    ``weight``: its number of exact ``copies``, then the sizes of its buckets added up.
-    The original among edited copies is repeated most and shares the most buckets,
-    and makes the best centre."""
-    sizes = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = materialize_table(members.join(sizes, "key"), "shared-buckets")
-    weights = shared.groupBy("node").agg(F.struct(F.max("copies").alias("copies"), F.sum("size").alias("size")).alias("weight"))
-    return materialize_table(shared.select("key", "node", "traits").join(weights, "node"), "weighted-buckets")
+def shared_buckets(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Of ``members`` (key, node) the rows whose key has at least two, with what ``nodes``
+    (node, copies, traits) tells of each node: its ``traits``, and as its ``weight`` the number of
+    exact copies, then the sizes of its buckets added up.  The original among edited copies
+    is repeated most and shares the most buckets, and makes the best centre.
+
+    Most keys have one member.  The others are found by key alone; a short list of them is
+    broadcast, so that only members of shared buckets are ever shuffled.
+    """
+    sizes = materialize_table(members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), "bucket-sizes")
+    few = sizes.count() <= BROADCAST_IDS
+    shared = materialize_table(members.join(F.broadcast(sizes) if few else sizes, "key"), "shared-buckets")
+    weights = shared.groupBy("node").agg(F.sum("size").alias("size")).join(nodes, "node")
+    weights = weights.select("node", "traits", F.struct("copies", "size").alias("weight"))
+    return materialize_table(shared.select("key", "node").join(weights, "node"), "weighted-buckets")
 
 
 def link(
@@ -48,7 +54,7 @@ def link(
 
     ``verify`` takes distinct pairs (a, b) with a < b and returns those that are
     similar.  ``refine`` takes nodes whose buckets hold many that are not similar,
-    and returns them in buckets (key, node, copies, traits) that keep similar nodes together but
+    and returns them like ``shared``, in buckets that keep similar nodes together but
     set more of the others apart.  Every two nodes that share a bucket are tested, can't be similar or are
     in one group already when the search ends, so no link between groups is lost.
     """
@@ -68,7 +74,7 @@ def link(
         if not first and refine and tests > most * members:
             nodes = left.join(buckets.select("key"), "key", "left_semi").select("node").distinct()
             groups = connected_components(edges).withColumnRenamed("label", "part")
-            left = shared_buckets(refine(nodes)).join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+            left = refine(nodes).join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
             refine, first, most = None, True, REFINED_PAIRS_PER_MEMBER
             continue
         by_centre = first or tests > most * members

@@ -130,8 +130,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Documents with equal sets are one node, the one with the smallest id.
     nodes = per_set.select(F.col("node").alias("doc_id"), F.col("n_docs").alias("copies")).filter("doc_id is not null")
     signed = all_sketches.filter("set_digest is not null").join(nodes, "doc_id")
-    members = signed.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), "copies", F.col("n_shingles").alias("traits"))
-    shared = shared_buckets(members.distinct())
+    sizes = signed.select(F.col("doc_id").alias("node"), "copies", F.col("n_shingles").alias("traits")).distinct()
+    shared = shared_buckets(signed.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct(), sizes)
     ids = shared.select(F.col("node").alias("doc_id")).distinct()
     n_ids = ids.count()
     sets = materialize_table(_full_sets(keep_ids(docs, ids, "doc_id", n_ids), words), "shingles")
@@ -162,13 +162,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         first (1 - t) n + 1 shingles of each set of n, in any common order; with
         the rarest first, texts that share only a common passage part."""
         each = materialize_table(
-            sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("key")),
+            sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key")),
             "open-shingles",
         )
         often = each.groupBy("key").agg(F.count("*").alias("often")).filter("often > 1")
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("often", F.lit(1)), "key"))
         first = each.join(often, "key", "left").withColumn("rank", rank)
-        return first.filter(f"rank <= n - ceil({percent} * n / 100) + 1").select("key", "node", F.lit(1).alias("copies"), F.col("n").alias("traits"))
+        return shared_buckets(first.filter(f"rank <= n - ceil({percent} * n / 100) + 1").select("key", "node"), sizes)
 
     labels = link(shared, possible, verify, refine)
     first = labels.groupBy("label").agg(F.min("node").alias("first"))
