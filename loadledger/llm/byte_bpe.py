@@ -1,6 +1,10 @@
 """Byte-level BPE encoding and decoding with a public rank file.
 
-Pre-tokens are merged lowest rank first through a rank queue: each merge rank
+Pre-tokens are merged lowest rank first.  Short ones, which most are, take their merges
+in step: those of equal length form the rows of an array, and each step merges
+the leftmost pair of lowest rank in every row.
+
+Long ones go through a rank queue: each merge rank
 has a bucket of positions, and a two-level bitmap over the ranks finds the next
 non-empty bucket by its lowest set bit.  Positions form a linked list; entries
 that a neighbouring merge has made stale are skipped when they come up.  A
@@ -11,6 +15,7 @@ one, where rescanning all pairs would take quadratic time.
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, chain
@@ -30,7 +35,10 @@ CACHE_BYTES = 64 << 20
 _ENTRY_BYTES = 250  # what an entry takes besides its text and ids
 #: Characters of new pre-tokens that share one queue; a longer pre-token has its own.
 TOGETHER_BYTES = 100_000
+#: Pre-tokens up to this long are merged in step with others of their length.
+SHORT_BYTES = 32
 _WORD_BITS = 256  # ranks in one word of the bitmap
+_NEVER = np.iinfo(np.int32).max  # rank of two tokens that don't merge
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -128,24 +136,101 @@ def encode_pretokens(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[
     return out
 
 
+class PairRanks:
+    """The rank at which two neighbouring tokens merge, for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.end = max(ranks.values(), default=-1) + 1
+        # A byte that is no token itself may still be part of one.
+        ids = {bytes([b]): self.end + b for b in range(256)} | ranks
+        self.of_byte = np.array([ids[bytes([b])] for b in range(256)], dtype=np.int64)
+        merges = {
+            ids[token[:i]] << 32 | ids[token[i:]]: rank
+            for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ids and token[i:] in ids
+        }
+        keys = np.fromiter(merges.keys(), dtype=np.int64, count=len(merges))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(np.fromiter(merges.values(), dtype=np.int32, count=len(merges))[order], np.int32(_NEVER))
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        place = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[place] == keys, self.ranks[place], np.int32(_NEVER))
+
+
+def encode_in_step(pieces: list[bytes], pair_ranks: PairRanks) -> list[bytes]:
+    """Packed ids of pre-tokens of equal length.  Every row loses one token in each
+    step, so all that still merge have the same number of tokens."""
+    out = [b""] * len(pieces)
+    ids = pair_ranks.of_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)].reshape(len(pieces), -1)
+    ranks, rows = pair_ranks(ids[:, :-1], ids[:, 1:]), np.arange(len(pieces))
+    while len(rows):
+        every = np.arange(len(rows))
+        at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros_like(rows)
+        merges = ranks[every, at] < _NEVER if ranks.shape[1] else np.zeros(len(rows), dtype=bool)
+        if not merges.all():
+            done = ids[~merges]
+            if done.max(initial=0) >= pair_ranks.end:
+                raise KeyError("a byte of the text is not in the vocabulary")
+            packed, size = done.astype(np.int32).tobytes(), 4 * done.shape[1]
+            for i, row in enumerate(rows[~merges].tolist()):
+                out[row] = packed[i * size : (i + 1) * size]
+            ids, ranks, rows, at = ids[merges], ranks[merges], rows[merges], at[merges]
+            every = np.arange(len(rows))
+        if not len(rows):
+            break
+        ids[every, at] = ranks[every, at]
+        stays = np.ones(ids.shape, dtype=bool)
+        stays[every, at + 1] = False
+        ids = ids[stays].reshape(len(rows), -1)
+        stays = np.ones(ranks.shape, dtype=bool)
+        stays[every, at] = False
+        ranks = ranks[stays].reshape(len(rows), -1)
+        for pair in (at - 1, at):  # the new token with the one before it and the one after
+            held = np.flatnonzero((pair >= 0) & (pair < ranks.shape[1]))
+            place = pair[held]
+            ranks[held, place] = pair_ranks(ids[held, place], ids[held, place + 1])
+    return out
+
+
 class _Encoded(dict):
     """Ids of pre-tokens as packed 32-bit numbers."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.pair_ranks = PairRanks(ranks)
         self.size = 0
 
+    def _encode_short(self, pretokens: list[str]) -> list[str]:
+        """Encode the short ones among new pre-tokens; returns the others."""
+        alike: dict[int, tuple[list[str], list[bytes]]] = {}
+        long = []
+        for pretoken in pretokens:
+            piece = pretoken.encode("utf-8")
+            if (rank := self.ranks.get(piece)) is not None:
+                self[pretoken] = rank.to_bytes(4, sys.byteorder)
+            elif len(piece) > SHORT_BYTES:
+                long.append(pretoken)
+            else:
+                names, pieces = alike.setdefault(len(piece), ([], []))
+                names.append(pretoken)
+                pieces.append(piece)
+        for names, pieces in alike.values():
+            self.update(zip(names, encode_in_step(pieces, self.pair_ranks)))
+        return long
+
     def encode_all(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of texts given as pre-tokens; those not met before are encoded together."""
         new = list(set(chain.from_iterable(texts)) - self.keys())
-        first = 0
-        while first < len(new):
+        long, first = self._encode_short(new), 0
+        while first < len(long):
             last, size = first, 0
-            while last < len(new) and size < TOGETHER_BYTES:
-                size += len(new[last])
+            while last < len(long) and size < TOGETHER_BYTES:
+                size += len(long[last])
                 last += 1
-            group = new[first:last]
+            group = long[first:last]
             for pretoken, ids in zip(group, encode_pretokens([p.encode("utf-8") for p in group], self.ranks)):
                 self[pretoken] = np.array(ids, dtype=np.int32).tobytes()
             first = last

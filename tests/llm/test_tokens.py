@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from loadledger.llm.byte_bpe import decode, encode, encode_pretokens, load_ranks
+from loadledger.llm.byte_bpe import PairRanks, decode, encode, encode_in_step, encode_pretokens, load_ranks
 from loadledger.llm.pretokens import PATTERN, split
 from loadledger.llm.token_counts import count_tokens
 
@@ -49,6 +50,22 @@ def test_a_merge_that_opens_a_lower_rank_is_followed_first():
     assert encode_pretokens([b"abab", b"b", b"abb"], ranks) == [[2, 1], [1], [3, 1]]
 
 
+def test_short_pretokens_in_step_get_the_tokens_of_the_queue(folder):
+    ranks = load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
+    pair_ranks, rng = PairRanks(ranks), random.Random(5)
+    for size in (1, 2, 7, 32):
+        pieces = [bytes(rng.choice(b" aeinrst\xc3\xa9\n=0") for _ in range(size)) for _ in range(300)]
+        expected = [np.array(ids, dtype=np.int32).tobytes() for ids in encode_pretokens(pieces, ranks)]
+        found = encode_in_step(pieces, pair_ranks)
+        assert all(a == b for piece, a, b in zip(pieces, found, expected) if piece not in ranks)
+
+
+def test_a_lower_rank_opened_in_step_is_followed_first():
+    ranks = {b"a": 0, b"b": 1, b"c": 2, b"d": 3, b"bc": 6, b"abc": 4, b"cd": 7, b"abcd": 9}
+    expected = [np.array(ids, dtype=np.int32).tobytes() for ids in encode_pretokens([b"abcda", b"cdabc"], ranks)]
+    assert encode_in_step([b"abcda", b"cdabc"], PairRanks(ranks)) == expected
+
+
 def test_both_split_patterns_agree():
     rng = random.Random(2)
     signs = "aZé9½² \t\n\r\x0b\x1c\x1f\x85\xa0'’s'tre._-!$ɏªÿ×÷"
