@@ -11,7 +11,7 @@ from loadledger.operators.incremental import absorb_version, read_snapshot, snap
 from loadledger.operators.statements import measured_statements
 from loadledger.operators.summary import capped_summary
 from loadledger.plans import summaries
-from loadledger.sources import catalog, curated
+from loadledger.sources import catalog, curated, tables
 from loadledger.sources.tables import read_log, read_statement_log, write_log
 
 from tests.conftest import assert_same_rows
@@ -142,3 +142,13 @@ def test_approx_distinct_within_tolerance(spark, data_root):
     assert set(exact) == set(approx)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.1 * v
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_text_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch, fmt):
+    monkeypatch.setattr(tables, "TEXT_FILE_ROWS", 40)
+    log, path = make_log(spark, [event(i, "line\nbreak") for i in range(100)]).coalesce(1), f"{tmp_path}/log"
+    write_log(log, path, fmt)
+    read = read_log(spark, path, fmt)
+    assert sorted(r["count"] for r in read.groupBy(F.input_file_name()).count().collect()) == [20, 40, 40]
+    assert_same_rows(read.collect(), log.collect(), fmt)
