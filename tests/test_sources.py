@@ -11,6 +11,7 @@ from loadledger.operators.incremental import absorb_version, read_snapshot, snap
 from loadledger.operators.statements import measured_statements
 from loadledger.operators.summary import capped_summary
 from loadledger.plans import summaries
+from loadledger.schema import STATEMENT_LOG_SCHEMA
 from loadledger.sources import catalog, curated, tables
 from loadledger.sources.tables import read_log, read_statement_log, write_log
 
@@ -152,3 +153,10 @@ def test_text_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch,
     read = read_log(spark, path, fmt)
     assert sorted(r["count"] for r in read.groupBy(F.input_file_name()).count().collect()) == [20, 40, 40]
     assert_same_rows(read.collect(), log.collect(), fmt)
+
+
+def test_new_rows_are_shuffled_once_on_their_way_to_a_table(spark):
+    log = make_log(spark, [event(i, tagged("a"), instance_id=f"db-{i % 3}") for i in range(30)])
+    stored = curated.laid_out(log.unionByName(log), STATEMENT_LOG_SCHEMA, ["server"])
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert_same_rows(stored.drop("server").collect(), log.collect())
