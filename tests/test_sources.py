@@ -149,7 +149,7 @@ def test_approx_distinct_within_tolerance(spark, data_root):
 def test_text_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch, fmt):
     monkeypatch.setattr(tables, "TEXT_FILE_ROWS", 40)
     log, path = make_log(spark, [event(i, "line\nbreak") for i in range(100)]).coalesce(1), f"{tmp_path}/log"
-    write_log(log, path, fmt)
+    write_log(log, path, fmt, compression="gzip")
     read = read_log(spark, path, fmt)
     assert sorted(r["count"] for r in read.groupBy(F.input_file_name()).count().collect()) == [20, 40, 40]
     assert_same_rows(read.collect(), log.collect(), fmt)
