@@ -9,7 +9,7 @@ junk inside a long clean document is therefore seen, not averaged away.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import bounded_sample, prepare_workers
+from .frames import BROADCAST_IDS, materialize_table, prepare_workers
 from .words import BLANK_SEPARATED, located_words
 
 #: Documents scored below this are bad.
 LEAST_QUALITY = 0.7
 PASSAGE_BYTES = 1000
-#: Labelled documents used for training, and about how many characters they may have together.
-TRAINING_ROWS = 5000
-TRAINING_CHARS = 40_000_000
+#: Training steps, each over all labelled documents.
+STEPS = 40
 #: Distances in words at which repetition is measured.
 _LAGS = (1, 2, 3, 4, 6, 8)
 
@@ -128,53 +127,79 @@ class AttentionModel:
 SHAPES = {"encode": (FEATURES, 16), "encode_bias": (16,), "content": (16, 8), "gate": (16, 8), "attend": (8,), "score": (16,)}
 
 
-def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 400, decay: float = 1e-4) -> AttentionModel:
-    """Train on bags of passages with Adam steps over all of them."""
+def _totals(bags: DataFrame, add: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``add``, a vector of sums over some documents, for all of them.  It takes their
+    passages' features, their numbers of passages and their labels.  Each task adds up
+    its own documents, so only one vector a task reaches the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                parts = [np.frombuffer(x.as_buffer(), dtype=np.float16).reshape(-1, FEATURES) for x in batch.column(0)]
+                found = add(np.concatenate(parts).astype(np.float32), np.array([len(p) for p in parts]), batch.column(1).to_numpy())
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float64).tobytes()]})
+
+    rows = bags.select("x", "y").mapInArrow(run, "total binary").collect()
+    return sum((np.frombuffer(r["total"]) for r in rows), np.zeros(1))
+
+
+def _moments(x: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
+    return np.concatenate([[len(labels), len(x)], x.sum(axis=0), (x * x).sum(axis=0)])
+
+
+def fit(bags: DataFrame, steps: int = STEPS, decay: float = 1e-4) -> AttentionModel:
+    """Train on the passages ``x`` and the label ``y`` of each document, with Adam steps
+    of falling size.  Every step follows the gradient over all documents.  With nothing to
+    learn from, nothing speaks against a text, and all score 1."""
+    moments = _totals(bags, _moments)
+    if len(moments) == 1:
+        return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), {k: np.zeros(s) for k, s in SHAPES.items()} | {"score_bias": np.array(np.inf)})
+    n_docs, n_passages = moments[:2]
+    mean, squares = moments[2:].reshape(2, -1) / n_passages
     rng = np.random.default_rng(0)
-    scale = features.std(axis=0) + 0.02
     weights = {k: rng.normal(0, 1 / np.sqrt(shape[0]), shape) for k, shape in SHAPES.items()}
-    model = AttentionModel(features.mean(axis=0), scale, weights | {"encode_bias": np.zeros(16), "score_bias": np.zeros(())})
-    x = (features - model.mean) / scale
-    speed = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    power = {k: np.zeros_like(v) for k, v in model.weights.items()}
+    scale = np.sqrt(np.maximum(squares - mean**2, 0)) + 0.02
+    model = AttentionModel(mean, scale, weights | {"encode_bias": np.zeros(16), "score_bias": np.zeros(())})
+    ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
+
+    def gradient(x: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        found = model.gradient((x - model.mean) / model.scale, counts, labels)
+        return np.concatenate([found[k].ravel() for k in model.weights]) * len(labels)
+
+    speed = power = 0.0
     for step in range(1, steps + 1):
-        for k, g in model.gradient(x, counts, labels).items():
-            g = g + decay * model.weights[k]
-            speed[k] = 0.9 * speed[k] + 0.1 * g
-            power[k] = 0.999 * power[k] + 0.001 * g * g
-            move = speed[k] / (1 - 0.9**step) / (np.sqrt(power[k] / (1 - 0.999**step)) + 1e-8)
-            model.weights[k] = model.weights[k] - 0.01 * move
+        flat = np.concatenate([w.ravel() for w in model.weights.values()])
+        g = _totals(bags, gradient) / n_docs + decay * flat
+        speed = 0.9 * speed + 0.1 * g
+        power = 0.999 * power + 0.001 * g * g
+        move = speed / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.999**step)) + 1e-8)
+        flat = flat - 0.05 * (1 - 0.9 * step / steps) * move
+        model.weights = {k: part.reshape(w.shape) for (k, w), part in zip(model.weights.items(), np.split(flat, ends), strict=True)}
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = TRAINING_ROWS) -> AttentionModel:
-    """Train on about ``max_rows`` labelled documents, fewer if they are long:
-    their texts have about ``TRAINING_CHARS`` characters together.
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> AttentionModel:
+    """Train on all labelled documents.
 
     ``labels`` has doc_id and the label, 0 or 1; rows without a label or a
-    document are ignored.  The sample doesn't depend on the length of a document.
-    Passages, not texts, reach the driver.  With nothing to learn from, nothing
-    speaks against a text, and all score 1.
+    document are ignored.  The features of the passages are stored once, at less than half
+    the size of the texts, and read again for each step.
     """
     prepare_workers(docs.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("double").alias("y")).dropna().dropDuplicates(["doc_id"])
-    sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", max_rows)), "doc_id")
-    n_rows, n_chars = sample.agg(F.count("*"), F.sum(F.length("text"))).first()
-    if (n_chars or 0) > TRAINING_CHARS:
-        fewer = bounded_sample(known, "doc_id", max(1, int(n_rows * TRAINING_CHARS / n_chars)))
-        sample = docs.select("doc_id", "text").join(F.broadcast(fewer), "doc_id")
+    few = known.count() <= BROADCAST_IDS
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                features, _ = passage_features([text])
-                yield pa.RecordBatch.from_pydict({"x": [features.tobytes()], "y": [y]})
+            features = [passage_features([text])[0].astype(np.float16).tobytes() for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(features, pa.binary()), batch.column(1)], ["x", "y"])
 
-    rows = sample.select("text", "y").mapInArrow(encode, "x binary, y double").collect()
-    if not rows:
-        return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), {k: np.zeros(s) for k, s in SHAPES.items()} | {"score_bias": np.array(np.inf)})
-    bags = [np.frombuffer(r["x"], dtype=np.float32).reshape(-1, FEATURES) for r in rows]
-    return fit(np.concatenate(bags), np.array([len(b) for b in bags]), np.array([r["y"] for r in rows]))
+    learned = docs.select("doc_id", "text").join(F.broadcast(known) if few else known, "doc_id").select("text", "y")
+    return fit(materialize_table(learned.mapInArrow(encode, "x binary, y double"), "passages"))
 
 
 def score(docs: DataFrame, model: AttentionModel) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from loadledger.llm import quality
 from loadledger.llm.queries import document_quality
@@ -36,3 +38,11 @@ def test_without_labels_nothing_is_rejected(spark):
     model = quality.train(docs, spark.createDataFrame([(1, None)], "doc_id long, quality int"))
     assert {r.score for r in quality.score(docs, model).collect()} == {1.0}
     assert quality.score(frame(spark, []), model).collect() == []
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    texts = ["#" * 40 if n % 2 else "a" * 40 for n in range(7000)]
+    docs, labels = frame(spark, list(enumerate(texts)), extra=False), spark.range(7000).selectExpr("id as doc_id", "id % 2 as quality")
+    model = quality.train(docs, labels)
+    np.testing.assert_allclose(model.mean, quality.passage_features(texts[:2])[0].mean(axis=0), atol=1e-3)
+    assert np.count_nonzero(model.mean == 0.5) == 2  # exactly half of all texts have each of the two pairs of characters
