@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from loadledger.llm.decontaminate import find_passages
-from loadledger.llm.line_dedup import deduplicate_lines, normalised, within_edits
+from loadledger.llm.line_dedup import deduplicate_lines, edit_limit, line_codes, normalised, with_partners, within_edits
 from loadledger.llm.words import BLANK_SEPARATED, word_hashes
 
 from .corpus import documents, frame, prose
@@ -163,3 +163,21 @@ def test_edit_limit_matches_the_full_matrix():
 def test_table_rows_that_share_only_their_bars_stay(spark):
     rows = [" | ".join(prose(random.Random(10 * n + i), 1) + f"{n}x{i}" for i in range(12)) for n in range(6)]
     assert all(r.n_removed == 0 for r in deduplicate_lines(frame(spark, list(enumerate(rows)))).collect())
+
+
+def test_lines_out_of_reach_are_no_candidates():
+    rng = np.random.default_rng(5)
+    n_words, parity = rng.integers(9, 60, 400), rng.integers(0, 2**63, 400) & rng.integers(0, 2**63, 400) & 0xFFFF
+    keys, codes = np.sort(rng.integers(0, 40, 400)).astype(np.uint32), line_codes(n_words, parity, rng.integers(0, 2**63, 400).astype(np.uint64))
+    order = np.lexsort((codes, keys))
+    n_words, parity, codes = n_words[order], parity[order], codes[order]
+
+    def in_reach(i, j):
+        limit = edit_limit(max(n_words[i], n_words[j]))
+        return i != j and keys[i] == keys[j] and abs(n_words[i] - n_words[j]) <= limit and int(parity[i] ^ parity[j]).bit_count() <= 2 * limit
+
+    expected = [any(in_reach(i, j) for j in range(400)) for i in range(400)]
+    assert with_partners(keys, codes).tolist() == expected
+    assert 0 < sum(expected) < 300
+    hot = line_codes(np.full(500, 12), np.arange(500) * 0x9E3779B9, np.zeros(500, dtype=np.uint64))
+    assert with_partners(np.zeros(500, dtype=np.uint32), np.sort(hot)).all()  # too many to be held against each other
