@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+from loadledger.llm import repeats
 from loadledger.llm.repeats import remove_repeats
+from loadledger.session import checkpoint_root
 
 from .corpus import documents, frame, prose
 
@@ -37,3 +40,33 @@ def test_repeats_match_a_scan(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
+
+
+def _near_copies(rng, n):
+    """Made-up texts that differ from each other in some words."""
+    words = prose(rng, 60).split()
+    return [(i, " ".join(w if rng.random() > 0.03 else f"{w}{rng.randrange(99)}" for w in words)) for i in range(n)]
+
+
+def test_anchors_in_many_different_runs(spark, monkeypatch):
+    rng = random.Random(3)
+    docs = _near_copies(rng, 60) + [(100, "ab" * 300), (101, "xab" + "ab" * 120)]
+    monkeypatch.setattr(repeats, "CROWD", 4)
+    got = {r.doc_id: (r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeats(frame(spark, docs)).collect()}
+    assert got == _expected(docs)
+
+
+def test_a_row_given_twice_repeats_nothing(spark):
+    rng = random.Random(4)
+    docs = _near_copies(rng, 12)
+    got = [(r.doc_id, (r.n_bytes, len(r.spans), bytes(r.kept))) for r in remove_repeats(frame(spark, docs + docs)).collect()]
+    assert sorted(got) == sorted(2 * list(_expected(docs).items()))
+
+
+def test_near_copies_store_less_than_their_text(spark):
+    def stored():
+        return {path: path.stat().st_size for path in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet") if path.is_file()}
+
+    docs, before = _near_copies(random.Random(5), 1500), stored()
+    assert remove_repeats(frame(spark, docs)).count() == len(docs)
+    assert sum(size for path, size in stored().items() if path not in before) < sum(len(text) for _, text in docs)
