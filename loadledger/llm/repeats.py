@@ -32,12 +32,14 @@ from .frames import materialize_table, prepare_workers
 from .words import mix
 
 LENGTH = 100
-CROWD = 5000  # different runs with one anchor that a task sorts by itself
+CROWD = 10_000  # different runs with one anchor that a task sorts by itself
 _GRAM = 32
 _WINDOW = LENGTH - _GRAM + 1  # grams in a string
 _SLICE = 1 << 16  # strings looked at together, so that a long text needs no more memory than a short one
-_SORTED = 1 << 20  # bytes sorted together, and those of one more anchor; fewer than 2**21, so that three ranks fit a number
+_SORTED = 1 << 18  # bytes sorted together, and those of one more anchor; fewer than 2**21, so that three ranks fit a number
+_JUDGED = 1 << 18  # runs of a task looked through together for equal ones
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_LISTED = 1_000_000  # runs of crowded anchors up to which their list is broadcast, so that no text is moved
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -96,6 +98,20 @@ def _place(start: np.ndarray, anchor: np.ndarray | int, length: np.ndarray) -> n
     return start << 16 | anchor << 8 | length
 
 
+def _known_copies(ids: pa.Array, text: np.ndarray, gram: np.ndarray, content: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which runs equal one of these that starts earlier, in a document of smaller id or in the same one."""
+    both = gram ^ content * np.int64(3)
+    order = np.argsort(both)
+    equal = both[order][1:] == both[order][:-1]
+    rows = order[np.append(False, equal) | np.append(equal, False)]
+    document = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)[text[rows]]
+    order = np.lexsort((place[rows], document, content[rows], gram[rows]))
+    rows, document = rows[order], document[order]
+    new = np.append(True, (np.diff(gram[rows]) != 0) | (np.diff(content[rows]) != 0))[: len(rows)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
+    return rows[(document != document[first]) | (place[rows] != place[rows][first])]
+
+
 def _ranks(values: np.ndarray) -> np.ndarray:
     """Sort the values and number them in that order, equal ones alike."""
     order = np.argsort(values)
@@ -274,26 +290,42 @@ def _repeated_starts(stretches: DataFrame, kind: str) -> DataFrame:
 
 
 def _repeated_places(docs: DataFrame, kind: str) -> DataFrame:
-    """The pieces of each document, as places, whose 100-byte strings all start earlier too: doc_id and repeated."""
+    """The pieces of each document, as places, whose 100-byte strings all start earlier
+    too: doc_id and repeated.  ``docs`` holds doc_id and the text as bytes."""
+
+    def rows(ids: pa.Array, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        text, gram, content, place = map(np.concatenate, zip(*parts, strict=True))
+        known = np.zeros(len(text), dtype=bool)
+        known[_known_copies(ids, text, gram, content, place)] = True
+        # Nothing is left to find out about these, so they needn't all go where their anchor goes.
+        gram[known] = mix((gram[known] + place[known] + text[known]).view(np.uint64)).view(np.int64)
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(gram), pa.array(content, mask=known), pa.array(place)], ["doc_id", "gram", "content", "place"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, *columns in _anchored(*_texts(batch.column(1))):
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), *map(pa.array, columns)], ["doc_id", "gram", "content", "place"])
+            parts = []
+            for part in _anchored(*_texts(batch.column(1))):
+                parts.append(part)
+                if sum(len(text) for text, *_ in parts) >= _JUDGED:
+                    yield rows(batch.column(0), parts)
+                    parts = []
+            if parts:
+                yield rows(batch.column(0), parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, runs in zip(batch.column(0), *batch.columns[1:], strict=True):
+                if not runs.is_valid:
+                    continue
                 data, places = text.as_buffer(), runs.values.field("place")
                 parts = [data[p >> 16 : (p >> 16) + (p & 255)].to_pybytes() for p in places.to_pylist()]
                 ids = pa.array([doc_id.as_py()] * len(parts), batch.schema.field(0).type)
                 yield pa.RecordBatch.from_arrays([ids, runs.values.field("gram"), places, pa.array(parts, pa.binary())], ["doc_id", "gram", "place", "data"])
 
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    runs = docs.mapInArrow(split, f"doc_id {kind}, gram long, content long, place long").repartition("gram")
+    runs = docs.filter("doc_id is not null").mapInArrow(split, f"doc_id {kind}, gram long, content long, place long").repartition("gram")
     equal, anchor = Window.partitionBy("gram", "content"), Window.partitionBy("gram")
     at = F.struct("doc_id", "place")
-    judged = runs.withColumn("again", at > F.min(at).over(equal)).withColumn("variants", F.sum(F.when(~F.col("again"), 1)).over(anchor))
+    judged = runs.withColumn("again", F.col("content").isNull() | (at > F.min(at).over(equal))).withColumn("variants", F.sum(F.when(~F.col("again"), 1)).over(anchor))
     run = F.struct("gram", "place")
     per_doc = judged.filter("again or variants > 1").groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("again"), F.col("place"))).alias("whole"),
@@ -302,13 +334,14 @@ def _repeated_places(docs: DataFrame, kind: str) -> DataFrame:
     )
     per_doc = materialize_table(per_doc, "repeated-runs")
 
-    def texts_of(runs: str) -> DataFrame:
-        chosen = docs.join(per_doc.filter(F.size(runs) > 0).select("doc_id", runs), "doc_id")
-        return chosen.mapInArrow(cut, f"doc_id {kind}, gram long, place long, data binary")
-
-    parts = texts_of("few").repartition("gram").sortWithinPartitions("gram", "doc_id", "place").mapInArrow(_compare_all, f"doc_id {kind}, place long")
-    if not per_doc.filter(F.size("many") > 0).isEmpty():
-        crowded = texts_of("many").select("doc_id", F.shiftright("place", 16).alias("start"), "data").dropDuplicates(["doc_id", "start"])
+    schema = f"doc_id {kind}, gram long, place long, data binary"
+    # All texts are joined, as for the removal, so that they are shuffled once for both.
+    few = docs.join(per_doc.select("doc_id", "few"), "doc_id", "left").mapInArrow(cut, schema)
+    parts = few.repartition("gram").sortWithinPartitions("gram", "doc_id", "place").mapInArrow(_compare_all, f"doc_id {kind}, place long")
+    if n_many := per_doc.agg(F.sum(F.size("many"))).first()[0]:
+        many = per_doc.filter(F.size("many") > 0).select("doc_id", "many")
+        many = docs.join(F.broadcast(many) if n_many <= _LISTED else many, "doc_id").mapInArrow(cut, schema)
+        crowded = many.select("doc_id", F.shiftright("place", 16).alias("start"), "data").dropDuplicates(["doc_id", "start"])
         starts = _repeated_starts(materialize_table(crowded, "stretches"), kind)
         parts = parts.unionByName(starts.select("doc_id", (F.shiftleft("at", 16) + LENGTH).alias("place")))
     parts = parts.groupBy("doc_id").agg(F.collect_list("place").alias("parts"))
@@ -327,26 +360,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     prepare_workers(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text")
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    # All later copies of a whole text go, so that only the first is searched.
-    digests = docs.filter("doc_id is not null").select("doc_id", digest.alias("digest"))
-    firsts = materialize_table(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "first-copies")
-    spans = materialize_table(_repeated_places(docs.join(firsts, "doc_id", "left_semi"), kind), "repeated-places")
-    marked = firsts.join(spans, "doc_id", "left").withColumn("first", F.lit(True))
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_bytes, edges, kept = [], [np.empty(0, dtype=np.int64)], []
-            for doc_id, text, repeated, first in zip(*batch.columns, strict=True):
+            for text, repeated in zip(*batch.columns[1:], strict=True):
                 data = np.frombuffer(text.as_buffer() or b"", dtype=np.uint8)
                 change = np.zeros(len(data) + 1, dtype=np.int64)
                 if repeated.is_valid:
                     places = repeated.values.to_numpy()
                     np.add.at(change, places >> 16, 1)
                     np.add.at(change, (places >> 16) + (places & 255), -1)
-                elif not first.is_valid and doc_id.is_valid and len(data) >= LENGTH:
-                    change[[0, -1]] = 1, -1
                 gone = np.cumsum(change) > 0
                 n_bytes.append(len(data))
                 edges.append(np.flatnonzero(np.diff(gone, prepend=False)))
@@ -356,6 +381,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(start), pa.array(stop)], ["start", "stop"]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_bytes, pa.int64()), spans, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return docs.join(marked, "doc_id", "left").select("doc_id", F.col("text").cast("binary"), "repeated", "first").mapInArrow(
+    return docs.join(_repeated_places(docs, kind), "doc_id", "left").mapInArrow(
         remove, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     )
