@@ -68,7 +68,8 @@ def _anchored(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
     long = np.diff(offsets) >= LENGTH
     borders = np.concatenate([offsets[:-1][long] - 1, offsets[1:][long] - LENGTH])
     borders.sort()
-    for lo in range(0, len(data) - LENGTH + 1, _SLICE):
+    lo = 0
+    while lo <= len(data) - LENGTH:
         part = data[lo : lo + _SLICE + LENGTH - 1]
         grams, width, factor = _BYTES[part], 1, _FACTOR
         while width < _GRAM:
@@ -82,15 +83,18 @@ def _anchored(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
         ends[borders[np.searchsorted(borders, lo) : np.searchsorted(borders, lo + len(ends))] - lo] = True
         last = np.flatnonzero(ends)
         first = np.append(0, last[:-1] + 1)
-        text = np.searchsorted(offsets, first + lo, "right") - 1
-        inside = first + lo + LENGTH <= offsets[text + 1]
+        begin, lo = lo, lo + len(ends)
+        if lo <= len(data) - LENGTH:  # the last run may go on, and is left to the next slice
+            lo, first, last = begin + int(first[-1]), first[:-1], last[:-1]
+        text = np.searchsorted(offsets, first + begin, "right") - 1
+        inside = first + begin + LENGTH <= offsets[text + 1]
         first, last, text = first[inside], last[inside], text[inside]
         at, stop = anchors[first], last + LENGTH
         # Three grams from either end cover the run.
         content = (stop - first).astype(np.uint64)
         for gram in (first, first + 32, first + 64, stop - 96, stop - 64, stop - 32):
             content = mix(content * np.uint64(_FACTOR) + grams[gram])
-        yield text, grams[at].view(np.int64), content.view(np.int64), _place(first + lo - offsets[text], at - first, stop - first)
+        yield text, grams[at].view(np.int64), content.view(np.int64), _place(first + begin - offsets[text], at - first, stop - first)
 
 
 def _place(start: np.ndarray, anchor: np.ndarray | int, length: np.ndarray) -> np.ndarray:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
 from loadledger.llm import repeats
 from loadledger.llm.repeats import remove_repeats
 from loadledger.session import checkpoint_root
@@ -70,3 +73,14 @@ def test_near_copies_store_less_than_their_text(spark):
     docs, before = _near_copies(random.Random(5), 1500), stored()
     assert remove_repeats(frame(spark, docs)).count() == len(docs)
     assert sum(size for path, size in stored().items() if path not in before) < sum(len(text) for _, text in docs)
+
+
+def test_runs_do_not_depend_on_the_texts_before():
+    rng = random.Random(6)
+    text, other = prose(rng, 40_000), prose(rng, 50)
+
+    def runs(*texts):
+        found = [np.concatenate(column) for column in zip(*repeats._anchored(*repeats._texts(pa.array(texts))), strict=True)]
+        return [column[found[0] == len(texts) - 1].tolist() for column in found[1:]]
+
+    assert runs(text) == runs(other, text)
