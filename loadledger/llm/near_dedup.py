@@ -10,15 +10,15 @@ whose estimate comes near the threshold are confirmed on their full sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import attach, keep_ids, materialize_table, prepare_workers
-from .linking import link, shared_buckets
+from .linking import exact_groups, loose_groups, shared_buckets
 from .words import BLANK_SEPARATED, mix, shingle_set, word_hashes
 
 MINIMA = 128
@@ -54,19 +54,44 @@ def packed_low_bits(least: np.ndarray) -> np.ndarray:
     return (nibbles << np.arange(0, 64, LOW_BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def estimated_similarity(x: str, y: str) -> F.Column:
-    """Similarity of two packed signatures: the share of equal groups of bits,
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of packed signatures: the share of equal groups of bits,
     less those that agree by chance."""
-    different = F.lit(0)
-    for i in range(MINIMA * LOW_BITS // 64):
-        bits = F.col(x)[i].bitwiseXOR(F.col(y)[i])
-        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        either = either.bitwiseOR(F.shiftrightunsigned(either, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        different = different + F.bit_count(either)
+    bits = a ^ b
+    bits |= bits >> np.uint64(1)
+    bits |= bits >> np.uint64(2)
+    different = np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=-1, dtype=np.int64)
     chance = 2.0**-LOW_BITS
     return (1 - different / MINIMA - chance) / (1 - chance)
 
 
+def similar_sets(numbers: np.ndarray, starts: np.ndarray, percent: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Compares sets, given as their members in a row and where each set starts:
+    whether ``percent`` of what either of two holds is in both."""
+    sizes = np.diff(starts, append=len(numbers))
+    ids = np.unique(numbers, return_inverse=True)[1]
+    inside = np.zeros(len(numbers), dtype=bool)
+    # The members of the sets that are still looked for; put together anew when half of them are gone.
+    held, members, begins = np.arange(len(starts)), ids, starts
+
+    def near(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        nonlocal held, members, begins
+        if 2 * len(left) <= len(held):
+            lengths = sizes[left]
+            begins = np.cumsum(lengths) - lengths
+            members = ids[np.repeat(starts[left] - begins, lengths) + np.arange(lengths.sum())]
+            held = left
+        if not len(left):
+            return np.zeros(0, dtype=bool)
+        own = ids[starts[at] : starts[at] + sizes[at]]
+        inside[own] = True
+        common = np.add.reduceat(inside[members], begins, dtype=np.int64)[np.searchsorted(held, left)]
+        inside[own] = False
+        return 100 * common >= percent * (sizes[at] + sizes[left] - common)
+
+    return near
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows) if rows else np.empty(0, np.int64)))
@@ -99,15 +124,15 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its whole shingle set: node, shingles."""
+    """Per document its whole shingle set: node, numbers."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [shingle_set(word_hashes(t, BLANK_SEPARATED), words).view(np.int64) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(rows)], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(rows)], ["node", "numbers"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"node {kind}, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sets, f"node {kind}, numbers array<long>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -128,49 +153,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "shingle-sets",
     )
     # Documents with equal sets are one node, the one with the smallest id.
-    nodes = per_set.select(F.col("node").alias("doc_id"), F.col("n_docs").alias("copies")).filter("doc_id is not null")
-    signed = all_sketches.filter("set_digest is not null").join(nodes, "doc_id")
-    sizes = signed.select(F.col("doc_id").alias("node"), "copies", F.col("n_shingles").alias("traits")).distinct()
-    shared = shared_buckets(signed.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct(), sizes)
-    ids = shared.select(F.col("node").alias("doc_id")).distinct()
-    n_ids = ids.count()
-    sets = materialize_table(_full_sets(keep_ids(docs, ids, "doc_id", n_ids), words), "shingles")
-    signatures = materialize_table(
-        keep_ids(signed, ids, "doc_id", n_ids).select(F.col("doc_id").alias("node"), "signature"), "signatures"
-    )
+    nodes = per_set.select(F.col("node").alias("doc_id")).filter("doc_id is not null").distinct()
+    signed = all_sketches.filter("set_digest is not null").join(nodes, "doc_id").withColumnRenamed("doc_id", "node")
+    shared = shared_buckets(signed.select(F.explode("bands").alias("key"), "node").distinct())
+    signatures = signed.select("node", F.col("n_shingles").alias("size"), F.col("signature").alias("sketch"))
     threshold = percent / 100
     least_estimate = threshold - ESTIMATE_SLACK * (threshold * (1 - threshold) / MINIMA) ** 0.5
 
-    def possible(x: str, y: str) -> Column:
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        def side(table: DataFrame, key: str, value: str) -> DataFrame:
-            return table.select(F.col("node").alias(key), F.col(value).alias(f"{key}_{value}"))
-
-        near = (
-            pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
-            .filter(estimated_similarity("a_signature", "b_signature") >= least_estimate).select("a", "b")
-        )
-        both = near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-        common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        either = F.size("a_shingles") + F.size("b_shingles") - common
-        return both.filter(100 * common >= percent * either).select("a", "b").distinct()
-
-    def refine(nodes: DataFrame) -> DataFrame:
-        """Buckets by rare shingles.  Sets of similarity t must share one of the
-        first (1 - t) n + 1 shingles of each set of n, in any common order; with
-        the rarest first, texts that share only a common passage part."""
-        each = materialize_table(
-            sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("key")),
-            "open-shingles",
-        )
-        often = each.groupBy("key").agg(F.count("*").alias("often")).filter("often > 1")
-        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("often", F.lit(1)), "key"))
-        first = each.join(often, "key", "left").withColumn("rank", rank)
-        return shared_buckets(first.filter(f"rank <= n - ceil({percent} * n / 100) + 1").select("key", "node"), sizes)
-
-    labels = link(shared, possible, verify, refine)
+    def may_be_near(size: np.ndarray, signature: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)) & (estimated_similarity(signature, others) >= least_estimate)
+
+    loose = loose_groups(shared.join(signatures, "node"), may_be_near)
+    sets = _full_sets(keep_ids(docs, loose.select(F.col("node").alias("doc_id")), "doc_id", loose.count()), words)
+    labels = exact_groups(sets.filter("size(numbers) > 0").join(loose, "node"), lambda numbers, starts: similar_sets(numbers, starts, percent))
     first = labels.groupBy("label").agg(F.min("node").alias("first"))
     groups = materialize_table(
         per_set.join(labels.join(first, "label").select("node", "first"), "node", "left")
