@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from loadledger.llm import line_dedup
 from loadledger.llm.decontaminate import find_passages
 from loadledger.llm.line_dedup import deduplicate_lines, edit_limit, line_codes, normalised, with_partners, within_edits
 from loadledger.llm.words import BLANK_SEPARATED, word_hashes
@@ -160,6 +161,16 @@ def test_edit_limit_matches_the_full_matrix():
         assert within_edits(np.array(a), np.array(b, dtype=int)) == (row[-1] <= int(0.1 * max(len(a), len(b))))
 
 
+def test_long_lines_are_compared_like_short_ones(monkeypatch):
+    rng = np.random.default_rng(9)
+    lines = [rng.integers(0, 50, 60) for _ in range(3)]
+    lines += [np.insert(np.delete(line, rng.integers(0, 59, k)), rng.integers(0, 50, k), 99) for line in lines for k in (1, 2, 3, 4)]
+    short = [[within_edits(a, b) for a in lines] for b in lines]
+    monkeypatch.setattr(line_dedup, "_SLICE", 50)
+    assert [[within_edits(a, b) for a in lines] for b in lines] == short
+    assert len(lines) < np.sum(short) < len(lines) ** 2 / 2
+
+
 def test_table_rows_that_share_only_their_bars_stay(spark):
     rows = [" | ".join(prose(random.Random(10 * n + i), 1) + f"{n}x{i}" for i in range(12)) for n in range(6)]
     assert all(r.n_removed == 0 for r in deduplicate_lines(frame(spark, list(enumerate(rows)))).collect())
