@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -192,3 +193,12 @@ def test_lines_out_of_reach_are_no_candidates():
     assert 0 < sum(expected) < 300
     hot = line_codes(np.full(500, 12), np.arange(500) * 0x9E3779B9, np.zeros(500, dtype=np.uint64))
     assert with_partners(np.zeros(500, dtype=np.uint32), np.sort(hot)).all()  # too many to be held against each other
+
+
+def test_splitting_a_long_text_takes_little_memory():
+    text = "some words of a text " * 200_000
+    tracemalloc.start()
+    assert len(word_hashes(text, BLANK_SEPARATED)) == 1_000_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(text)
