stream_fleet_summary: compute a batch's totals once

Symptom: each batch of a live summary read its log rows and parsed their statement texts twice.
Evidence: on 0.10 GB of log, two stages scanned all 1,296,040 curated rows, one to admit names and one to add up loads, and took most of the task time; 8,040,144 rows read in all, 581 CPU seconds a GB.
Fix: keep the batch's totals per workload on the executors' disks while its snapshot is built; both uses read them there, and they are dropped once the snapshot is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1526 -> 1291 s, shuffle 3.02 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 5.24 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 6041 -> 4637 s, shuffle 18.41 -> 18.46 GB, spill 0.00 -> 0.00 GB, read 47.26 -> 31.57 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1506 -> 1315 s, shuffle 3.02 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 5.23 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,27 +54,32 @@ def absorb(
     cap: int = DEFAULT_CAP,
     scope: Sequence[str] | None = None,
     scopes: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshot after absorbing ``facts`` (measured completions with the
     scope columns).  Every scope in ``scopes`` (default: those in ``facts``)
     gets both reserved rows.  Columns: scope, workload, the five counters,
-    first_seq and slot."""
+    first_seq and slot.
+
+    The totals of ``facts`` are read more than once; a caller that has kept
+    them passes them as ``totals``, so that the facts are computed once."""
     user_scope = list(scope or [])
     spark = facts.sparkSession
     if snapshot is None:
         scope_fields = [f for f in facts.schema.fields if f.name in user_scope]
         snapshot = spark.createDataFrame([], snapshot_schema(scope_fields))
+    if totals is None:
+        totals = workload_totals(facts, user_scope)
     if scopes is not None:
         scope_src = scopes
     else:
-        scope_src = facts if user_scope else spark.range(1)
-    facts, sc = with_scope_key(facts, user_scope)
+        scope_src = totals if user_scope else spark.range(1)
+    totals, sc = with_scope_key(totals, user_scope)
     snapshot, _ = with_scope_key(snapshot, user_scope)
     scope_src, _ = with_scope_key(scope_src, user_scope)
     keys = [*sc, "workload"]
     zero = F.lit(0).cast("bigint")
 
-    totals = workload_totals(facts, sc)
     known = snapshot.select(*keys, F.col("slot").alias("_known_slot"))
     used = snapshot.groupBy(*sc).agg(F.count_if(F.col("slot") >= 2).cast("bigint").alias("_used"))
     if not user_scope:
@@ -198,11 +204,18 @@ def absorb_version(
     scopes: DataFrame | None = None,
 ) -> None:
     """Compute and write snapshot ``version`` from the latest version below
-    it and ``facts``; writing the same version again gives the same result."""
+    it and ``facts``; writing the same version again gives the same result.
+
+    The totals of the slice stay on the executors' disks until the version is
+    written, so that its statement texts are read and parsed once."""
     spark = facts.sparkSession
     previous = read_snapshot(spark, root, schema, before=version)
-    nxt = absorb(previous, facts, cap, scope, scopes)
-    write_snapshot(nxt.select(*schema.fieldNames()), root, version)
+    totals = workload_totals(facts, scope).persist(StorageLevel.DISK_ONLY)
+    try:
+        nxt = absorb(previous, facts, cap, scope, scopes, totals)
+        write_snapshot(nxt.select(*schema.fieldNames()), root, version)
+    finally:
+        totals.unpersist()
 
 
 def summary_of_snapshot(snapshot: DataFrame, scope: Sequence[str] | None = None) -> DataFrame:
