@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.accumulators import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.schema import LIFECYCLE_SCHEMA, STATEMENT_LOG_SCHEMA
@@ -45,3 +46,16 @@ def make_markers(spark: SparkSession, markers: list[tuple]) -> DataFrame:
 
 def as_dict(df: DataFrame, key: str = "workload") -> dict:
     return {r[key]: tuple(r)[1:] for r in df.collect()}
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many have been computed so far: those of a frame
+    that a job reads twice count twice."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), computed

@@ -16,7 +16,7 @@ from loadledger.sources import catalog, curated, tables
 from loadledger.sources.tables import read_log, read_statement_log, write_log
 
 from tests.conftest import assert_same_rows
-from tests.logs import event, make_log, tagged
+from tests.logs import counted, event, make_log, tagged
 
 
 def odd_texts(spark):
@@ -77,6 +77,28 @@ def test_ingest_is_idempotent_and_complete(spark, data_root):
     assert keys.count() == keys.distinct().count() == log.select("instance_id", "seq").distinct().count()
 
 
+def test_ingest_reads_a_delivery_once_for_events_set_aside(spark):
+    events = [
+        event(1, tagged("a")),
+        event(2, None, kind="PING"),
+        event(2, None, kind="PING"),
+        event(3, tagged("b"), kind=None, instance_id=""),
+    ]
+    log, computed = counted(make_log(spark, events))
+    out = tempfile.mkdtemp(prefix="loadledger-test-")
+    curated.ingest_events(log, f"{out}/c", f"{out}/q")
+    # The curated table's rows are read twice: for the ranges they are dealt by, then to be dealt.
+    assert computed.value == 3 * len(events)
+    for _ in range(2):
+        aside = curated.read_quarantine(spark, f"{out}/q").collect()
+        assert sorted((r.instance_id, r.seq, r.query_text, r.reason) for r in aside) == [
+            ("", 3, tagged("b"), "missing_event_kind"),
+            ("db-1", 2, None, "unknown_event_kind"),
+        ]
+        assert [r.seq for r in curated.read_curated(spark, f"{out}/c").collect()] == [1]
+        curated.ingest_events(log, f"{out}/c", f"{out}/q")
+
+
 def test_empty_delivery_leaves_an_empty_table(spark):
     table = tempfile.mkdtemp(prefix="loadledger-test-") + "/t"
     curated.merge_delivery(make_log(spark, []), table)
