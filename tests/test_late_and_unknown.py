@@ -43,6 +43,15 @@ def test_server_with_only_unknown_events_has_an_empty_summary(spark, tmp_path):
     }
 
 
+def test_servers_are_looked_up_by_one_row_each(spark, tmp_path):
+    events = [event(i, tagged(f"w{i}"), instance_id=server) for server in ("", "db-1") for i in range(20)]
+    events += [event(50, None, instance_id=server, kind="PING") for server in ("db-1", "db-2", "db-2")]
+    summary = jobs.stream_instance_summary(spark, _write(make_log(spark, events), tmp_path))
+    assert {(r.instance_id, r["count"]) for r in summary.groupBy("instance_id").count().collect()} == {("", 22), ("db-1", 22), ("db-2", 2)}
+    lookup = summary._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[1]
+    assert "= __UNSPECIFIED__)" in lookup
+
+
 def test_names_without_an_end_time_keep_their_rows(spark, tmp_path):
     rows = [event(1, tagged("a"), duration_us=None), event(2, tagged("b"), duration_us=None), event(3, tagged("a"))]
     got = summaries.daily_instance_summary(spark, _write(make_log(spark, rows), tmp_path)).where("count_queries > 0")
